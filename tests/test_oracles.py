@@ -55,3 +55,17 @@ def folder(request, data_root):
 def test_job_matches_sql(spark, folder, job, sql):
     ok, msg = compare(job(spark, folder), duck(folder), statement(sql))
     assert ok, msg
+
+
+FORECAST_CASES = [
+    ("time_split", "forecast_split"),
+    ("future_frame_30d", "forecast_future_dates"),
+]
+
+
+@pytest.mark.parametrize("job,sql", FORECAST_CASES, ids=[s for _, s in FORECAST_CASES])
+def test_forecast_frames_match_sql(spark, folder, job, sql):
+    from barflow.plans import forecast
+
+    ok, msg = compare(getattr(forecast, job)(spark, folder), duck(folder), statement(sql))
+    assert ok, msg
