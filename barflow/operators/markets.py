@@ -36,25 +36,24 @@ def daily_price_panel(long: DataFrame, columns=COMMODITIES) -> DataFrame:
 def correlation_matrix(panel: DataFrame, columns=COMMODITIES) -> DataFrame:
     """Pearson correlation of price levels for every unordered pair of columns.
 
-    One pass over the date panel computes all pairs at once; each pair uses
-    the dates where both sides have a price.  Null with fewer than two such
-    dates or when either side is constant.
+    Each date row is expanded into its (fixed, 45 for ten columns) pairs
+    with both prices present, then one narrow aggregation per pair runs
+    with a map-side partial step.  Null with fewer than two shared dates or
+    when either side is constant.
     """
     names = sorted(columns)
-    aggs = []
-    for a, b in combinations(names, 2):
-        both = F.col(a).isNotNull() & F.col(b).isNotNull()
-        xa, xb = F.when(both, F.col(a)), F.when(both, F.col(b))
-        aggs += [F.count(xa).alias(f"n|{a}|{b}"), F.covar_pop(xa, xb).alias(f"c|{a}|{b}"),
-                 F.var_pop(xa).alias(f"va|{a}|{b}"), F.var_pop(xb).alias(f"vb|{a}|{b}")]
-    wide = panel.agg(*aggs)
-    rows = []
-    for a, b in combinations(names, 2):
-        n, c, va, vb = (F.col(f"`{p}|{a}|{b}`") for p in ("n", "c", "va", "vb"))
-        corr = F.when((n >= 2) & (va > 0) & (vb > 0), c / F.sqrt(va * vb))
-        rows.append(F.struct(F.lit(a).alias("commodity_a"), F.lit(b).alias("commodity_b"),
-                             n.alias("n_days"), corr.alias("corr")))
-    return wide.select(F.inline(F.array(*rows)))
+    pairs = F.array(*[F.struct(F.lit(a).alias("commodity_a"), F.lit(b).alias("commodity_b"),
+                               F.col(a).alias("pa"), F.col(b).alias("pb"))
+                      for a, b in combinations(names, 2)])
+    long = panel.select(F.inline(pairs)).where(F.col("pa").isNotNull() & F.col("pb").isNotNull())
+    agg = long.groupBy("commodity_a", "commodity_b").agg(
+        F.count(F.lit(1)).alias("n_days"), F.covar_pop("pa", "pb").alias("_c"),
+        F.var_pop("pa").alias("_va"), F.var_pop("pb").alias("_vb"))
+    all_pairs = panel.sparkSession.createDataFrame(list(combinations(names, 2)), "commodity_a string, commodity_b string")
+    out = all_pairs.join(agg, ["commodity_a", "commodity_b"], "left")
+    n = F.coalesce(F.col("n_days"), F.lit(0)).cast("bigint")
+    corr = F.when((n >= 2) & (F.col("_va") > 0) & (F.col("_vb") > 0), F.col("_c") / F.sqrt(F.col("_va") * F.col("_vb")))
+    return out.select("commodity_a", "commodity_b", n.alias("n_days"), corr.alias("corr"))
 
 
 def energy_pairs(panel: DataFrame, sugar: str = "raw_sugar", energy=ENERGY) -> DataFrame:
