@@ -128,3 +128,49 @@ def macro_growth(macro: DataFrame) -> DataFrame:
 
     return yearly.select("country", "year", "gdp", "population", growth("gdp").alias("gdp_growth"),
                          growth("population").alias("population_growth"))
+
+
+def annual_price_drivers(long_prices: DataFrame, world: DataFrame, growth: DataFrame) -> DataFrame:
+    """One row per year: mean raw sugar price and its candidate drivers.
+
+    Prices are yearly means of the daily sheet; supply terms come from the
+    world balance of the same market year; growth rates are averaged over
+    countries (GDP is in local currencies, so levels are not summed).
+    """
+    yearly = (long_prices.groupBy(F.year("price_date").alias("year"))
+              .pivot("commodity", ["raw_sugar", "brent", "ethanol", "usd_brl"]).agg(F.avg("price")))
+    macro = growth.groupBy("year").agg(F.avg("gdp_growth").alias("gdp_growth"),
+                                       F.avg("population_growth").alias("population_growth"))
+    supply = world.select(F.col("market_year").alias("year"), "surplus", "stock_to_use")
+    return (yearly.join(supply, "year", "left").join(macro, "year", "left")
+            .select("year", F.col("raw_sugar").alias("sugar_price"), "surplus", "stock_to_use", "brent", "ethanol",
+                    "usd_brl", "gdp_growth", "population_growth"))
+
+
+PRICE_DRIVERS = ["surplus", "stock_to_use", "brent", "ethanol", "usd_brl", "gdp_growth", "population_growth"]
+
+
+def price_driver_regression(drivers: DataFrame, features=PRICE_DRIVERS) -> DataFrame:
+    """Least squares of the annual sugar price on its drivers.
+
+    Uses ``pyspark.ml`` linear regression (normal-equation solver, so the
+    fit is distributed over the rows) on years where every term is known.
+    Returns one row per term with its coefficient and standard error, plus
+    the fit's R-squared and row count.
+    """
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.regression import LinearRegression
+
+    complete = drivers.na.drop(subset=["sugar_price", *features])
+    spark = drivers.sparkSession
+    schema = "term string, coefficient double, std_error double, r2 double, n_years bigint"
+    n = complete.count()
+    if n <= len(features) + 1:
+        return spark.createDataFrame([], schema)
+    assembled = VectorAssembler(inputCols=list(features), outputCol="features").transform(complete)
+    model = LinearRegression(featuresCol="features", labelCol="sugar_price", solver="normal").fit(assembled)
+    summary = model.summary
+    errors = list(summary.coefficientStandardErrors)
+    rows = [(f, float(c), float(e), float(summary.r2), n) for f, c, e in zip(features, model.coefficients, errors)]
+    rows.append(("intercept", float(model.intercept), float(errors[-1]), float(summary.r2), n))
+    return spark.createDataFrame(rows, schema)

@@ -75,3 +75,46 @@ def trend_regression_log_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log close on a day trend and month per contract, fitted at every bar."""
     b = clean_bars(spark, data_dir).select("contract_id", "date", "close")
     return regression.trend_with_month(b, "contract_id", "date", "close", log=True)
+
+
+def stl_decompose(spark: SparkSession, data_dir: str, start: str = EXPLORE_START, end: str = EXPLORE_END) -> DataFrame:
+    """Robust STL of close per contract over the explore range, with the
+    frequency and trend window inferred from each contract's calendar."""
+    from barflow.operators import decomposition
+
+    b = explore_bars(spark, data_dir, start, end).select("contract_id", "date", "close")
+    return decomposition.decompose(b, periods.infer_periods(b.select("contract_id", "date")))
+
+
+def anomaly_flags(spark: SparkSession, data_dir: str, start: str = EXPLORE_START, end: str = EXPLORE_END) -> DataFrame:
+    """Anomalous closes from STL remainders with interquartile fences (alpha 0.05),
+    at most 20% of rows per contract, with the normal band."""
+    from barflow.operators import decomposition
+
+    return decomposition.anomalies(stl_decompose(spark, data_dir, start, end))
+
+
+def explore_symbol_views(spark: SparkSession, data_dir: str, start: str = EXPLORE_START,
+                         end: str = EXPLORE_END) -> DataFrame:
+    """The explore tab for every contract in one long table.
+
+    ``view`` is 'price' (close with its LOESS smooth), 'volume' (the
+    80-point LOESS volume curve), 'stl' (season, trend, remainder) or
+    'anomaly' (flag and band); unused columns are null.
+    """
+    from pyspark.sql import functions as F
+
+    price = explore_price_line(spark, data_dir, start, end).select(
+        "contract_id", F.lit("price").alias("view"), "date", F.lit(None).cast("int").alias("k"),
+        F.col("close").alias("value"), F.col("smooth").alias("fit"))
+    volume = loess_volume_curve(spark, data_dir, start, end).select(
+        "contract_id", F.lit("volume").alias("view"), F.date_from_unix_date(F.round("x").cast("int")).alias("date"),
+        "k", F.col("x").alias("value"), F.col("volume_fit").alias("fit"))
+    anom = anomaly_flags(spark, data_dir, start, end)
+    stl_rows = anom.select("contract_id", F.lit("stl").alias("view"), "date", F.lit(None).cast("int").alias("k"),
+                           F.col("observed").alias("value"), F.col("trend").alias("fit"), "season", "remainder")
+    flags = anom.select("contract_id", F.lit("anomaly").alias("view"), "date", F.lit(None).cast("int").alias("k"),
+                        F.col("observed").alias("value"), F.lit(None).cast("double").alias("fit"),
+                        "anomaly", "recomposed_lo", "recomposed_hi")
+    return (price.unionByName(volume, allowMissingColumns=True).unionByName(stl_rows, allowMissingColumns=True)
+            .unionByName(flags, allowMissingColumns=True))

@@ -79,3 +79,102 @@ def refit_forecast_lasso(spark: SparkSession, data_dir: str, horizon: int = HORI
     future = fc.future_frame(split, "contract_id", "date", horizon).select("contract_id", "date")
     pred = fc.predict_lasso(future, full).withColumn("model_id", F.lit(fc.LASSO_MODEL_ID))
     return fc.actual_rows(split).unionByName(fc.banded(pred, bands, "forecast"))
+
+
+def _lasso_model_rows(split: DataFrame, coefs: DataFrame) -> DataFrame:
+    train = split.where(F.col("split") == "train").groupBy("contract_id").agg(
+        F.count(F.lit(1)).alias("n_train"), F.max("date").alias("train_end"))
+    params = F.when(F.col("status") == "ok", F.create_map(
+        F.lit("intercept"), F.array("intercept"), F.lit("coef"), F.col("coef"), F.lit("beta"), F.col("beta")))
+    return train.join(coefs.select("contract_id", "status", "intercept", "coef", "beta"), "contract_id").select(
+        "contract_id", F.lit(fc.LASSO_MODEL_ID).alias("model_id"),
+        F.lit("lasso of close on trend, weekday and month contrasts (penalty 0.01)").alias("model_desc"),
+        "status", "n_train", "train_end", params.cast("map<string,array<double>>").alias("params"))
+
+
+def _records(split: DataFrame, models=None, refit: bool = True) -> DataFrame:
+    from barflow.operators import model_fits
+
+    return model_fits.fit_models(split, models=models or model_fits.GROUPED_MODELS, horizon=HORIZON_DAYS,
+                                 refit=refit)
+
+
+def model_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per contract and model: what was fitted, on how many rows, through
+    which date, and whether it succeeded."""
+    from barflow.operators import model_fits
+
+    split = time_split(spark, data_dir)
+    train = split.where(F.col("split") == "train").select("contract_id", "date", "close")
+    grouped = model_fits.model_rows(_records(split, refit=False))
+    return grouped.unionByName(_lasso_model_rows(split, _lasso(train))).select(
+        "contract_id", F.col("model_id").cast("int"), "model_desc", "status", F.col("n_train").cast("bigint"),
+        "train_end", "params")
+
+
+def _single_model_fit(spark, data_dir, models):
+    from barflow.operators import model_fits
+
+    split = time_split(spark, data_dir)
+    rec = _records(split, models, refit=False)
+    calib = model_fits.calibration_rows(rec)
+    desc = model_fits.model_rows(rec).select("contract_id", "model_id", "model_desc", "status")
+    return desc.join(calib, ["contract_id", "model_id"], "left").select(
+        "contract_id", "model_id", "model_desc", "status", "date", "actual", "prediction", "residual")
+
+
+def auto_arima_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Automatically selected ARIMA fitted on each contract's training closes, with
+    its predictions of the test rows."""
+    from barflow.operators import model_fits
+
+    return _single_model_fit(spark, data_dir, model_fits.ARIMA_ONLY)
+
+
+def arima_boost_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ARIMA plus boosted trees on its residuals (day trend and month), per contract."""
+    return _single_model_fit(spark, data_dir, {1: "arima_boost"})
+
+
+def ets_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Automatically selected exponential smoothing per contract, with test-row predictions."""
+    return _single_model_fit(spark, data_dir, {2: "ets"})
+
+
+def prophet_trend_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Changepoint trend with weekly season by penalised estimation, per contract."""
+    return _single_model_fit(spark, data_dir, {3: "trend_season"})
+
+
+def _all_calibration(split: DataFrame, records: DataFrame) -> DataFrame:
+    from barflow.operators import model_fits
+
+    return model_fits.calibration_rows(records).unionByName(_calibration(split))
+
+
+def model_accuracy_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four models per contract ranked by holdout MAE, with all six metrics."""
+    split = time_split(spark, data_dir)
+    acc = fc.accuracy(_all_calibration(split, _records(split, refit=False)))
+    return fc.rank_by_mae(acc).select("contract_id", "model_id", "n_test", "mae", "mape", "mase", "smape", "rmse",
+                                      "rsq", "mae_rank")
+
+
+def forecast_workflow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole forecast tab for every contract in one stack: actual closes,
+    banded holdout predictions of the four models and their banded 30-day
+    forecasts after refitting on all rows."""
+    from barflow.operators import model_fits
+
+    split = time_split(spark, data_dir)
+    records = _records(split, refit=True)
+    calib = _all_calibration(split, records)
+    bands = fc.prediction_bands(calib, LEVEL)
+    full = _lasso(split.select("contract_id", "date", "close"))
+    future = fc.future_frame(split, "contract_id", "date", HORIZON_DAYS).select("contract_id", "date")
+    lasso_future = fc.predict_lasso(future, full).withColumn("model_id", F.lit(fc.LASSO_MODEL_ID))
+    grouped_future = model_fits.forecast_rows(records)
+    return (fc.actual_rows(split)
+            .unionByName(fc.banded(calib, bands, "prediction"))
+            .unionByName(fc.banded(grouped_future.unionByName(lasso_future.select(*grouped_future.columns)),
+                                   bands, "forecast")))

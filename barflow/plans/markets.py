@@ -45,3 +45,12 @@ def country_attribute_shares(spark: SparkSession, data_dir: str) -> DataFrame:
 def macro_growth_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """GDP and population growth per country and year."""
     return mk.macro_growth(read_table(spark, data_dir, "macro_indicators"))
+
+
+def sugar_price_macro_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Annual raw sugar price explained by supply surplus, stock-to-use, energy
+    prices, USD/BRL and GDP and population growth."""
+    drivers = mk.annual_price_drivers(unpivot_commodity_prices(spark, data_dir),
+                                      supply_balance_world_by_year(spark, data_dir),
+                                      macro_growth_rates(spark, data_dir))
+    return mk.price_driver_regression(drivers)
