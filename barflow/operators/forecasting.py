@@ -81,7 +81,7 @@ def lasso_cells(rows: DataFrame, key: str = "contract_id", time: str = "date", v
                       F.col(value).cast("double").alias("_y"))
     return src.groupBy(key, "weekday", "month").agg(
         F.count(F.lit(1)).alias("n"), F.avg("_t").alias("mean_t"), F.avg("_y").alias("mean_y"),
-        F.var_pop("_t").alias("var_t"), F.covar_pop("_t", "_y").alias("cov_ty"))
+        F.var_pop("_t").alias("var_t"), F.covar_pop("_t", "_y").alias("cov_ty"), F.var_pop("_y").alias("var_y"))
 
 
 def moments_from_cells(cells: pd.DataFrame):
@@ -98,6 +98,7 @@ def moments_from_cells(cells: pd.DataFrame):
     my = cells["mean_y"].to_numpy(dtype="float64")
     vt = cells["var_t"].to_numpy(dtype="float64")
     cty = cells["cov_ty"].to_numpy(dtype="float64")
+    vy = cells["var_y"].to_numpy(dtype="float64")
     z = np.hstack([wd[cells["weekday"].to_numpy() - 1], mo[cells["month"].to_numpy() - 1]])
     grand_t, grand_y = w @ mt, w @ my
     zbar = w @ z
@@ -109,7 +110,8 @@ def moments_from_cells(cells: pd.DataFrame):
     cov[0, 1:] = cov[1:, 0] = (w * dt) @ dz
     cov[1:, 1:] = (dz * w[:, None]).T @ dz
     cov_xy = np.concatenate([[w @ (cty + dt * dy)], (w * dy) @ dz])
-    return int(n), float(grand_y), means, cov, cov_xy
+    var_y = float(w @ (vy + dy * dy))
+    return int(n), float(grand_y), means, cov, cov_xy, var_y
 
 
 LASSO_SCHEMA = T.StructType([
@@ -138,11 +140,11 @@ def fit_lasso(rows: DataFrame, key: str = "contract_id", time: str = "date", val
         from barflow.operators.forecasting import moments_from_cells
         from barflow.operators.kernels.lasso import lasso_from_moments
 
-        n, mean_y, means, cov, cov_xy = moments_from_cells(pdf)
+        n, mean_y, means, cov, cov_xy, var_y = moments_from_cells(pdf)
         k = pdf[key].iloc[0]
         if n < min_rows:
             return pd.DataFrame([(k, n, None, None, None, "failed")], columns=[f.name for f in schema.fields])
-        b0, slopes, beta, _ = lasso_from_moments(n, mean_y, means, cov, cov_xy, penalty)
+        b0, slopes, beta, _ = lasso_from_moments(n, mean_y, means, cov, cov_xy, penalty, var_y=var_y)
         return pd.DataFrame([(k, n, float(b0), [float(v) for v in slopes], [float(v) for v in beta], "ok")],
                             columns=[f.name for f in schema.fields])
 
