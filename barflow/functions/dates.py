@@ -22,10 +22,9 @@ def parse_mdy(text: Column) -> Column:
     Surrounding white space is ignored.  Anything else, and impossible
     calendar dates such as 2/30/2021, give null.
     """
-    s = F.regexp_replace(text, r"^\s+|\s+$", "")
-    month = F.regexp_extract(s, MDY_PATTERN, 1)
-    day = F.regexp_extract(s, MDY_PATTERN, 2)
-    year = F.regexp_extract(s, MDY_PATTERN, 3)
+    s = F.btrim(text, F.lit(" \t\n\x0b\f\r"))
+    parts = F.split(s, "[/-]", -1)
+    month, day, year = parts[0], parts[1], parts[2]
     yy = year.cast("int")
     full_year = (F.when(F.length(year) == 4, yy)
                  .when(yy >= TWO_DIGIT_PIVOT, yy + 1900)

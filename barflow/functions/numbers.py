@@ -14,6 +14,10 @@ def plain_decimal(text: Column) -> Column:
     return F.when(F.regexp_like(text, F.lit(PLAIN_DECIMAL)), text.cast("double"))
 
 
+# White space removed around names and fields: space, tab, newline, vertical tab, form feed, carriage return.
+WHITESPACE = " \t\n\x0b\f\r"
+
+
 def strip(text: Column) -> Column:
     """Remove white space at both ends."""
-    return F.regexp_replace(text, r"^\s+|\s+$", "")
+    return F.btrim(text, F.lit(WHITESPACE))

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barflow.operators import bar_quality
 from barflow.sources import feeds
-from barflow.sources.tables import read_table
+from barflow.sources.tables import read_table, spread
 
 
 def classified_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw bar line with its parsed values and rejection reason, if any."""
     return feeds.parse_feeds(read_table(spark, data_dir, "bar_files"),
-                             read_table(spark, data_dir, "bar_lines"),
+                             spread(read_table(spark, data_dir, "bar_lines")),
                              read_table(spark, data_dir, "contracts"))
 
 

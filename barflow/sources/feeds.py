@@ -34,8 +34,13 @@ def expected_names(ticker: Column) -> Column:
 
 
 def split_fields(text: Column) -> Column:
-    """Split at commas and trim white space around every part; empty parts stay."""
-    return F.transform(F.split(text, ",", -1), lambda x: strip(x))
+    """Split at commas and trim white space around every part; empty parts stay.
+
+    Trimming the whole text and splitting on a comma with any white space
+    around it gives the same parts as trimming each part, in one native
+    expression (no per-element lambda).
+    """
+    return F.split(strip(text), r"[ \t\n\x0B\f\r]*,[ \t\n\x0B\f\r]*", -1)
 
 
 def file_specs(bar_files: DataFrame, contracts: DataFrame) -> DataFrame:
