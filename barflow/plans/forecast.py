@@ -106,7 +106,7 @@ def model_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
     split = time_split(spark, data_dir)
     train = split.where(F.col("split") == "train").select("contract_id", "date", "close")
-    grouped = model_fits.model_rows(_records(split, refit=False))
+    grouped = model_fits.model_rows(_records(split, refit=False)).where(F.col("n_train") > 0)
     return grouped.unionByName(_lasso_model_rows(split, _lasso(train))).select(
         "contract_id", F.col("model_id").cast("int"), "model_desc", "status", F.col("n_train").cast("bigint"),
         "train_end", "params")
