@@ -32,9 +32,13 @@ def quarantine_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return feeds.quarantined_lines(classified_lines(spark, data_dir))
 
 
-def clean_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One clean bar per contract and day; later deliveries restate earlier ones."""
-    return feeds.latest_bars(feeds.kept_lines(classified_lines(spark, data_dir)))
+def clean_bars(spark: SparkSession, data_dir: str, by_series: bool = False) -> DataFrame:
+    """One clean bar per contract and day; later deliveries restate earlier ones.
+
+    ``by_series`` partitions the result by contract, for jobs that go on to
+    run per-series windows or grouped stages.
+    """
+    return feeds.latest_bars(feeds.kept_lines(classified_lines(spark, data_dir)), by_series)
 
 
 def upsert_bars_by_delivery(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,25 +24,25 @@ def calendar_design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def period_box_stats_yearly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box statistics of close per contract and calendar year."""
-    b = clean_bars(spark, data_dir).select("contract_id", "date", "close")
+    b = clean_bars(spark, data_dir, by_series=True).select("contract_id", "date", "close")
     return boxstats.period_box_stats(b, ("contract_id",), "date", "close", "year")
 
 
 def seasonal_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box statistics of the open per weekday, week, month, quarter and year."""
-    b = clean_bars(spark, data_dir).select("contract_id", "date", "open")
+    b = clean_bars(spark, data_dir, by_series=True).select("contract_id", "date", "open")
     return boxstats.seasonal_box_stats(b, ("contract_id",), "date", "open")
 
 
 def approx_period_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate yearly quartiles with exact counts and means."""
-    b = clean_bars(spark, data_dir).select("contract_id", "date", "close")
+    b = clean_bars(spark, data_dir, by_series=True).select("contract_id", "date", "close")
     return boxstats.approx_period_box_stats(b, ("contract_id",), "date", "close")
 
 
 def explore_bars(spark: SparkSession, data_dir: str, start: str = EXPLORE_START, end: str = EXPLORE_END) -> DataFrame:
     """Clean bars inside the explore range."""
-    return series.date_range(clean_bars(spark, data_dir), start, end)
+    return series.date_range(clean_bars(spark, data_dir, by_series=True), start, end)
 
 
 def loess_close_smoother(spark: SparkSession, data_dir: str, start: str = EXPLORE_START,
@@ -73,7 +73,7 @@ def infer_periods(spark: SparkSession, data_dir: str, start: str = EXPLORE_START
 
 def trend_regression_log_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log close on a day trend and month per contract, fitted at every bar."""
-    b = clean_bars(spark, data_dir).select("contract_id", "date", "close")
+    b = clean_bars(spark, data_dir, by_series=True).select("contract_id", "date", "close")
     return regression.trend_with_month(b, "contract_id", "date", "close", log=True)
 
 

@@ -20,7 +20,7 @@ LASSO_PENALTY = 0.01
 def time_split(spark: SparkSession, data_dir: str, start: str = FORECAST_START, end: str = FORECAST_END,
                prop: float = TRAIN_SHARE) -> DataFrame:
     """Each contract's closes in the forecast range, split into train and test."""
-    b = clean_bars(spark, data_dir).select("contract_id", "date", "close")
+    b = clean_bars(spark, data_dir, by_series=True).select("contract_id", "date", "close")
     return fc.time_split(b, "contract_id", "date", "close", start, end, prop)
 
 

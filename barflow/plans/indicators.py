@@ -26,32 +26,32 @@ def candles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sma_20_50(spark: SparkSession, data_dir: str) -> DataFrame:
     """20- and 50-row simple averages of close over each contract's full history."""
-    b = clean_bars(spark, data_dir).select("contract_id", "date", "close")
+    b = clean_bars(spark, data_dir, by_series=True).select("contract_id", "date", "close")
     return ind.sma(b, KEYS, TIME, "close", (20, 50))
 
 
 def wilder_ema_20_50(spark: SparkSession, data_dir: str) -> DataFrame:
     """20- and 50-row Wilder exponential averages of close."""
-    b = clean_bars(spark, data_dir).select("contract_id", "date", "close")
+    b = clean_bars(spark, data_dir, by_series=True).select("contract_id", "date", "close")
     return ind.recursive_averages(b, KEYS, TIME, "close", ns=(20, 50), kinds=("ema",))
 
 
 def dema_20_50(spark: SparkSession, data_dir: str) -> DataFrame:
     """20- and 50-row double exponential averages of close, Wilder weighting."""
-    b = clean_bars(spark, data_dir).select("contract_id", "date", "close")
+    b = clean_bars(spark, data_dir, by_series=True).select("contract_id", "date", "close")
     return ind.recursive_averages(b, KEYS, TIME, "close", ns=(20, 50), kinds=("dema",))
 
 
 def evwma_20_50(spark: SparkSession, data_dir: str) -> DataFrame:
     """20- and 50-row elastic volume-weighted averages of close."""
-    b = clean_bars(spark, data_dir).select("contract_id", "date", "close", "volume")
+    b = clean_bars(spark, data_dir, by_series=True).select("contract_id", "date", "close", "volume")
     out = ind.recursive_averages(b, KEYS, TIME, "close", "volume", ns=(20, 50), kinds=("evwma",))
     return out.select("contract_id", "date", "close", "evwma_20", "evwma_50")
 
 
 def bollinger_20_2(spark: SparkSession, data_dir: str) -> DataFrame:
     """20-row Bollinger bands two population deviations around the typical price."""
-    b = clean_bars(spark, data_dir).select("contract_id", "date", "high", "low", "close")
+    b = clean_bars(spark, data_dir, by_series=True).select("contract_id", "date", "high", "low", "close")
     out = ind.bollinger(b, KEYS, TIME, 20, 2.0)
     return out.select("contract_id", "date", F.col("bb_lower").alias("lower"),
                       F.col("bb_mid").alias("mid"), F.col("bb_upper").alias("upper"))
@@ -64,7 +64,7 @@ def all_indicators_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     grouped pass.  Both are keyed on contract_id, so the grouped pass reuses
     the window stage's partitioning.
     """
-    b = clean_bars(spark, data_dir).select("contract_id", "symbol", "date", "open", "high", "low", "close", "volume")
+    b = clean_bars(spark, data_dir, by_series=True).select("contract_id", "symbol", "date", "open", "high", "low", "close", "volume")
     framed = ind.bollinger(ind.sma(b, KEYS, TIME, "close", (20, 50)), KEYS, TIME, 20, 2.0)
     framed = framed.withColumn("direction", ind.direction())
     rec = ind.recursive_averages(framed, KEYS, TIME, "close", "volume", ns=(20, 50))
@@ -81,7 +81,7 @@ def ma_crossover_signals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bollinger_position(spark: SparkSession, data_dir: str) -> DataFrame:
     """%B and bandwidth of every clean bar."""
-    b = clean_bars(spark, data_dir).select("contract_id", "date", "high", "low", "close")
+    b = clean_bars(spark, data_dir, by_series=True).select("contract_id", "date", "high", "low", "close")
     bands = ind.bollinger(b, KEYS, TIME, 20, 2.0).select(
         "contract_id", "date", "close", F.col("bb_lower").alias("lower"), F.col("bb_mid").alias("mid"),
         F.col("bb_upper").alias("upper"))
@@ -90,7 +90,7 @@ def bollinger_position(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def candle_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hammer and three-white-soldiers flags per contract and date."""
-    b = clean_bars(spark, data_dir).select("contract_id", "date", "open", "high", "low", "close")
+    b = clean_bars(spark, data_dir, by_series=True).select("contract_id", "date", "open", "high", "low", "close")
     return ind.candle_patterns(b, KEYS, TIME)
 
 
@@ -111,7 +111,7 @@ def technical_analysis_view(spark: SparkSession, data_dir: str, start: str = VIE
     """
     if chart not in CHARTS:
         raise ValueError(f"chart must be one of {CHARTS}")
-    b = series.date_range(clean_bars(spark, data_dir), start, end).select(
+    b = series.date_range(clean_bars(spark, data_dir, by_series=True), start, end).select(
         "contract_id", "symbol", "date", "open", "high", "low", "close", "volume")
     b = b.withColumn("direction", ind.direction())
     null = F.lit(None).cast("double")
