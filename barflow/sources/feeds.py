@@ -147,7 +147,7 @@ def quarantined_lines(classified: DataFrame) -> DataFrame:
     return classified.where(F.col("reason").isNotNull()).select("file_id", "line_no", "line", "reason")
 
 
-def latest_bars(kept: DataFrame, by_series: bool = False) -> DataFrame:
+def latest_bars(kept: DataFrame) -> DataFrame:
     """One bar per contract and date: the newest delivery wins.
 
     The winner is the file with the latest ``delivered_at`` (ties to the larger
@@ -155,18 +155,11 @@ def latest_bars(kept: DataFrame, by_series: bool = False) -> DataFrame:
     a max over a total order, so it is the same whatever order files arrive or
     are merged in, and re-merging a file changes nothing.  Spark combines it
     map-side before the shuffle on (contract_id, date), so a contract holding
-    most of the lines does not load one task.
-
-    With ``by_series`` the lines are hash-partitioned on contract_id
-    instead; the sorted aggregate then leaves each contract's bars in one
-    partition in date order, which is exactly what per-series windows and
-    grouped stages downstream need, so they add no shuffle or sort.  A
-    contract has at most one bar per calendar day, which bounds that
-    partition's share.
+    most of the lines (say, after many re-deliveries) does not load one task.
+    Per-series jobs downstream shuffle the resulting bars, at most one per
+    contract and day, on the contract.
     """
     order = F.struct("delivered_at", "file_id", "line_no", "symbol", *VALUE_COLUMNS)
-    if by_series:
-        kept = kept.repartition("contract_id")
     best = kept.groupBy("contract_id", "date").agg(F.max(order).alias("w"))
     return best.select(
         "contract_id", F.col("w.symbol").alias("symbol"), "date",
