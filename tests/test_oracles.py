@@ -16,6 +16,11 @@ CASES = [
     (bars.bar_coverage_summary, "bar_coverage"),
     (indicators.candles, "candle_parts"),
     (indicators.sma_20_50, "sma_20_50"),
+    (indicators.wilder_ema_20_50, "wilder_ema"),
+    (indicators.dema_20_50, "wilder_dema"),
+    (indicators.evwma_20_50, "elastic_vwma"),
+    (indicators.all_indicators_panel, "indicator_panel"),
+    (standins.lineitem_many_series_ema, "supplier_wilder_ema"),
     (indicators.bollinger_20_2, "bollinger_bands"),
     (indicators.ma_crossover_signals, "sma_crossovers"),
     (indicators.bollinger_position, "band_position"),
