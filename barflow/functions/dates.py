@@ -89,3 +89,17 @@ def calendar_columns(date_col: str = "date") -> list[Column]:
         weekday_label(d).alias("weekday_label"),
         week_number(d).alias("week"),
     ]
+
+
+MICROS_PER_DAY = 86_400_000_000
+MICROS_PER_HOUR = 3_600_000_000
+
+
+def utc_day(ts: Column) -> Column:
+    """The UTC calendar day of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / MICROS_PER_DAY).cast("int"))
+
+
+def utc_hour(ts: Column) -> Column:
+    """The UTC hour of day (0-23) of a timestamp, whatever the session time zone."""
+    return F.pmod(F.floor(F.unix_micros(ts) / MICROS_PER_HOUR), F.lit(24)).cast("int")

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from barflow.functions.dates import utc_day
 from barflow.operators import trades as tr
 from barflow.streaming import changelog as cl
 
@@ -44,14 +45,14 @@ def trade_versions_stream(messages: DataFrame) -> DataFrame:
     return messages.groupBy("trade_id").agg(
         F.max(tr.version_order()).alias("v"),
         F.max(F.coalesce(F.col("condition") == "cancel", F.lit(False))).alias("cancelled"),
-        F.collect_set(F.struct(F.col("contract_id").alias("contract_id"), F.to_date("ts").alias("day"))).alias("seen"),
+        F.collect_set(F.struct(F.col("contract_id").alias("contract_id"), utc_day(F.col("ts")).alias("day"))).alias("seen"),
     )
 
 
 def trade_changes(updated: DataFrame) -> DataFrame:
     """Upserts and tombstones of the trades updated in one batch."""
     v = F.col("v")
-    current_day = F.to_date(v["ts"])
+    current_day = utc_day(v["ts"])
     ex = updated.select("trade_id", "v", "cancelled", F.explode("seen").alias("s"))
     live = (~F.col("cancelled")) & (F.col("s.contract_id") == v["contract_id"]) & (F.col("s.day") == current_day)
     return ex.select(
