@@ -246,4 +246,4 @@ def banded(pred: DataFrame, bands: DataFrame, kind: str, key: str = "contract_id
 
 def write_forecast(stack: DataFrame, path: str) -> None:
     """Write a forecast stack, replacing ``path`` as a whole."""
-    stack.write.mode("overwrite").partitionBy("kind").parquet(path)
+    stack.write.mode("overwrite").parquet(path)

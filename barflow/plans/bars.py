@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barflow.operators import bar_quality
 from barflow.sources import feeds
+from barflow.session import job_folder
 from barflow.sources.tables import read_table, spread
 
 
@@ -22,14 +23,32 @@ def feed_header_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return feeds.header_problems(specs)
 
 
+def ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Parse every delivered file; return (canonical bars, quarantine).
+
+    With ``out_dir`` (by default a fresh folder under the session's
+    ``spark.checkpoint.dir``, when it names one) both tables are written in
+    one pass over the raw lines and read back from storage; otherwise they
+    are returned unwritten.
+    """
+    classified = classified_lines(spark, data_dir)
+    out_dir = out_dir or job_folder(spark, "ingest")
+    if out_dir is None:
+        return feeds.ingested_bars(classified), feeds.quarantined_lines(classified)
+    feeds.write_ingest(classified, out_dir)
+    return feeds.read_ingested(spark, out_dir)
+
+
 def ingest_feed_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Canonical OHLCV rows, one per complete line of every delivered file."""
-    return feeds.ingested_bars(classified_lines(spark, data_dir))
+    """Canonical OHLCV rows, one per complete line of every delivered file;
+    the bar table and the quarantine are written together."""
+    return ingest(spark, data_dir)[0]
 
 
 def quarantine_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every raw line the ingest rejects, with the first reason."""
-    return feeds.quarantined_lines(classified_lines(spark, data_dir))
+    """Every raw line the ingest rejects, with the first reason; written with
+    the bar table."""
+    return ingest(spark, data_dir)[1]
 
 
 def clean_bars(spark: SparkSession, data_dir: str) -> DataFrame:

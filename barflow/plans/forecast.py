@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from barflow.operators import forecasting as fc
 from barflow.plans.bars import clean_bars
+from barflow.session import job_folder
 
 # Default forecast range (exclusive bounds), training share, horizon and band level.
 FORECAST_START = "2021-01-15"
@@ -78,7 +79,12 @@ def refit_forecast_lasso(spark: SparkSession, data_dir: str, horizon: int = HORI
     full = _lasso(split.select("contract_id", "date", "close"))
     future = fc.future_frame(split, "contract_id", "date", horizon).select("contract_id", "date")
     pred = fc.predict_lasso(future, full).withColumn("model_id", F.lit(fc.LASSO_MODEL_ID))
-    return fc.actual_rows(split).unionByName(fc.banded(pred, bands, "forecast"))
+    stack = fc.actual_rows(split).unionByName(fc.banded(pred, bands, "forecast"))
+    out_dir = job_folder(spark, "refit_forecast_lasso")
+    if out_dir is None:
+        return stack
+    fc.write_forecast(stack, out_dir)
+    return spark.read.parquet(out_dir).select(*stack.columns)
 
 
 def _lasso_model_rows(split: DataFrame, coefs: DataFrame) -> DataFrame:

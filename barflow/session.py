@@ -81,3 +81,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not path:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
     return path.rstrip("/")
+
+
+def job_folder(spark: SparkSession, name: str) -> str | None:
+    """A fresh folder for one run of job ``name`` under the shared
+    ``spark.checkpoint.dir``, or None when the session names no such folder."""
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root:
+        return None
+    import uuid
+
+    return f"{root.rstrip('/')}/barflow-jobs/{name}/{uuid.uuid4().hex}"

@@ -183,11 +183,19 @@ def write_ingest(classified: DataFrame, out_dir: str) -> None:
     """
     out = classified.withColumn("outcome", F.when(F.col("reason").isNull(), "kept").otherwise("rejected"))
     out.write.mode("overwrite").partitionBy("outcome").parquet(out_dir)
+    # Both outcomes are always readable, even when a run has none of one kind.
+    empty = out.limit(0)
+    for outcome in ("kept", "rejected"):
+        path = f"{out_dir}/outcome={outcome}"
+        jvm = out.sparkSession.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        fs = hpath.getFileSystem(out.sparkSession.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(hpath):
+            empty.drop("outcome").write.mode("overwrite").parquet(path)
 
 
 def read_ingested(spark, out_dir: str) -> tuple[DataFrame, DataFrame]:
     """The kept bars and the quarantine written by :func:`write_ingest`."""
-    df = spark.read.parquet(out_dir)
-    kept = df.where(F.col("outcome") == "kept")
-    rejected = df.where(F.col("outcome") == "rejected")
+    kept = spark.read.option("basePath", out_dir).parquet(f"{out_dir}/outcome=kept")
+    rejected = spark.read.option("basePath", out_dir).parquet(f"{out_dir}/outcome=rejected")
     return ingested_bars(kept), quarantined_lines(rejected)
