@@ -59,7 +59,8 @@ def decompose(df: DataFrame, periods: DataFrame, key: str = "contract_id", time:
 
 def anomaly_fences(stl_rows: DataFrame, key: str = "contract_id", alpha: float = 0.05) -> DataFrame:
     """Per series: remainder quartiles and the fences ``q1 - c*IQR``, ``q3 + c*IQR``, ``c = 0.15/alpha``."""
-    c = 0.15 / alpha
+    # 0.15/0.05 is not exactly 3 in binary floating point; round away the error.
+    c = round(0.15 / alpha, 10)
     q = stl_rows.where(F.col("remainder").isNotNull()).groupBy(key).agg(
         F.count(F.lit(1)).alias("n"),
         F.percentile("remainder", F.array(F.lit(0.25), F.lit(0.75))).alias("_q"))
