@@ -169,6 +169,11 @@ def calibrate(split_rows: DataFrame, coefs: DataFrame, model_id: int, key: str =
                        (F.col(value) - F.col("prediction")).alias("residual"))
 
 
+def residuals(calibration: DataFrame, key: str = "contract_id", time: str = "date") -> DataFrame:
+    """Actual minus prediction per series, model and date."""
+    return calibration.select(key, "model_id", time, (F.col("actual") - F.col("prediction")).alias("residual"))
+
+
 def normal_quantile(level: float) -> float:
     """Two-sided normal quantile for a central ``level`` interval."""
     return statistics.NormalDist().inv_cdf(0.5 + level / 2.0)

@@ -30,6 +30,45 @@ class FeedSpec:
     vendor_ticker: str
 
 
+def read_feed(spark: SparkSession, path: str) -> DataFrame:
+    """One headed vendor CSV as all-string columns named by its header.
+
+    Empty fields and ``NA`` read as null; nothing is cast here, so a bad
+    value cannot fail the read.  Header names keep the vendor's dots and
+    spaces; rename them with :func:`normalize_columns` before selecting.
+    """
+    return (spark.read.option("header", True).option("inferSchema", False).option("nullValue", "NA")
+            .option("ignoreLeadingWhiteSpace", True).option("ignoreTrailingWhiteSpace", True).csv(path))
+
+
+def normalize_columns(df: DataFrame, vendor_ticker: str) -> DataFrame:
+    """Rename the six vendor price, volume and open-interest headers of
+    ``vendor_ticker`` (and ``Date``) to the canonical bar columns."""
+    mapping = {
+        "Date": "raw_date",
+        f"{vendor_ticker}.Default Open": "open", f"{vendor_ticker}.Default High": "high",
+        f"{vendor_ticker}.Default Low": "low", f"{vendor_ticker}.Default Close": "close",
+        f"VOL ({vendor_ticker}).Volume": "volume", "OpenInterest.Default": "open_interest",
+    }
+    return df.withColumnsRenamed({k: v for k, v in mapping.items() if k in df.columns})
+
+
+def tag_symbol(df: DataFrame, symbol: str) -> DataFrame:
+    """Add the series name as a constant column."""
+    return df.withColumn("symbol", F.lit(symbol))
+
+
+def typed_bars(df: DataFrame) -> DataFrame:
+    """Parse the renamed string columns: month-day-year dates, plain decimal
+    numbers, and drop rows with anything missing (open interest included)."""
+    from barflow.functions.dates import parse_mdy
+    from barflow.functions.numbers import plain_decimal
+
+    out = df.select("symbol", parse_mdy(F.col("raw_date")).alias("date"),
+                    *[plain_decimal(F.col(c)).alias(c) for c in feeds.VALUE_COLUMNS])
+    return out.na.drop("any")
+
+
 def read_feed_files(spark: SparkSession, specs: Sequence[FeedSpec]) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Read the files of ``specs``; return (bar_files, bar_lines, contracts).
 

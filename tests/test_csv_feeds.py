@@ -4,7 +4,8 @@ import datetime as dt
 import os
 import tempfile
 
-from barflow.sources.csv_feeds import FeedSpec, load_bars, read_feed_files
+from barflow.operators.series import stack_feeds
+from barflow.sources.csv_feeds import FeedSpec, load_bars, normalize_columns, read_feed, read_feed_files, tag_symbol, typed_bars
 
 
 def _write(folder, name, text):
@@ -37,3 +38,16 @@ def test_three_feeds_with_different_headers(spark):
     sf = bars[("SF", dt.date(2021, 7, 1))]
     assert (sf["open"], sf["close"], sf["volume"]) == (449.0, 450.5, 50.0)
     assert bars[("SB", dt.date(2021, 7, 1))]["volume"] == 0.0
+
+
+def test_read_rename_tag_stack(spark):
+    folder = tempfile.mkdtemp(prefix="feeds-")
+    a = _write(folder, "a.csv", "Date,%A.Default Open,%A.Default High,%A.Default Low,%A.Default Close,"
+                                "VOL (%A).Volume,OpenInterest.Default\n7/1/21,1,2,0.5,1.5,10,NA\n7/2/21,1,2,0.5,1.6,10,4\n")
+    b = _write(folder, "b.csv", "Date,OpenInterest.Default,%B.Default Close,%B.Default Open,%B.Default High,"
+                                "%B.Default Low,VOL (%B).Volume\n07/01/2021,3,9,8,10,7,0\n")
+    fa = tag_symbol(normalize_columns(read_feed(spark, a), "%A"), "A")
+    fb = tag_symbol(normalize_columns(read_feed(spark, b), "%B"), "B")
+    out = {(r["symbol"], r["date"]): r for r in typed_bars(stack_feeds(fa, fb)).collect()}
+    assert set(out) == {("A", dt.date(2021, 7, 2)), ("B", dt.date(2021, 7, 1))}
+    assert out[("B", dt.date(2021, 7, 1))]["close"] == 9.0 and out[("B", dt.date(2021, 7, 1))]["volume"] == 0.0
