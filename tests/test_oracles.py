@@ -35,6 +35,9 @@ CASES = [
     (diagnostics.period_box_stats_yearly, "yearly_close_box_stats"),
     (diagnostics.seasonal_box_stats, "seasonal_open_box_stats"),
     (diagnostics.infer_periods, "explore_periods"),
+    (diagnostics.loess_close_smoother, "explore_close_loess"),
+    (diagnostics.explore_price_line, "explore_price_view"),
+    (diagnostics.loess_volume_curve, "explore_volume_loess"),
     (diagnostics.trend_regression_log_month, "log_close_month_trend"),
     (trades.clean_trades, "current_trades"),
     (trades.daily_bars_from_trades, "daily_trade_bars"),
