@@ -37,8 +37,10 @@ class BarStore:
         self.checkpoint = f"{self.root}/_checkpoint"
 
 
-def current_bar_winners(spark: SparkSession, store: BarStore) -> DataFrame:
-    return cl.current(cl.read_changes(spark, store.bars), ["contract_id", "date"])
+def current_bar_winners(spark: SparkSession, store: BarStore, contracts: DataFrame | None = None) -> DataFrame:
+    """Current winning lines; with ``contracts`` only the hash buckets holding them are read."""
+    buckets = cl.with_bucket(contracts.select("contract_id"), "contract_id") if contracts is not None else None
+    return cl.current(cl.read_changes(spark, store.bars, buckets), ["contract_id", "date"])
 
 
 def process_batch(spark: SparkSession, store: BarStore, contracts: DataFrame, batch: DataFrame, batch_id: int,
@@ -48,25 +50,25 @@ def process_batch(spark: SparkSession, store: BarStore, contracts: DataFrame, ba
     kept = feeds.kept_lines(feeds.classify_lines(lines, feeds.file_specs(files, contracts)))
     new = kept.groupBy("contract_id", "date").agg(F.max(F.struct(*WINNER)).alias("w"))
     if cl.exists(spark, store.bars):
-        old = (current_bar_winners(spark, store).join(new.select("contract_id", "date"), ["contract_id", "date"],
-                                                      "left_semi")
+        old = (current_bar_winners(spark, store, new.select("contract_id"))
+               .join(new.select("contract_id", "date"), ["contract_id", "date"], "left_semi")
                .select("contract_id", "date", F.struct(*WINNER).alias("old")))
     else:
         old = new.select("contract_id", "date", F.lit(None).cast(new.schema["w"].dataType).alias("old"))
     merged = new.join(old, ["contract_id", "date"], "left").select(
         "contract_id", "date", "old", F.greatest("w", "old").alias("w"))
     changed = merged.where(F.col("old").isNull() | (F.col("w") != F.col("old")))
-    bar_changes = changed.select("contract_id", "date", *[F.col(f"w.{c}").alias(c) for c in WINNER],
-                                 F.lit(False).alias(cl.DELETED)).persist()
+    bar_changes = cl.with_bucket(changed.select("contract_id", "date", *[F.col(f"w.{c}").alias(c) for c in WINNER],
+                                                F.lit(False).alias(cl.DELETED)), "contract_id").persist()
     try:
-        cl.write_changes(bar_changes, store.bars, batch_id)
+        cl.write_changes(bar_changes, store.bars, batch_id, [cl.BUCKET])
         first_change = bar_changes.groupBy("contract_id").agg(F.min("date").alias("_from"))
-        bars = current_bar_winners(spark, store).join(first_change, "contract_id")
+        bars = current_bar_winners(spark, store, first_change).join(first_change, "contract_id")
         averaged = ind.sma(bars.select("contract_id", "date", "close", "_from"), ("contract_id",), "date", "close",
                            windows)
-        sma_changes = (averaged.where(F.col("date") >= F.col("_from")).drop("_from")
-                       .withColumn(cl.DELETED, F.lit(False)))
-        cl.write_changes(sma_changes, store.sma, batch_id)
+        sma_changes = cl.with_bucket(averaged.where(F.col("date") >= F.col("_from")).drop("_from")
+                                     .withColumn(cl.DELETED, F.lit(False)), "contract_id")
+        cl.write_changes(sma_changes, store.sma, batch_id, [cl.BUCKET])
     finally:
         bar_changes.unpersist()
 

@@ -100,10 +100,10 @@ def process_batch(spark: SparkSession, store: TradeStore, updated: DataFrame, ba
                     if f.name not in ("contract_id", "day")]
         bar_changes = (bars.withColumn(cl.DELETED, F.lit(False))
                        .unionByName(gone.select("contract_id", "day", *null_bar, F.lit(True).alias(cl.DELETED))))
-        cl.write_changes(bar_changes, store.bars, batch_id)
+        cl.write_changes(cl.with_bucket(bar_changes, "contract_id"), store.bars, batch_id, [cl.BUCKET])
         contracts = touched.select("contract_id").distinct()
-        bars_now = cl.current(cl.read_changes(spark, store.bars), ["contract_id", "day"]).join(
-            contracts, "contract_id", "left_semi")
+        bars_now = cl.current(cl.read_changes(spark, store.bars, cl.with_bucket(contracts, "contract_id")),
+                              ["contract_id", "day"]).join(contracts, "contract_id", "left_semi")
         last = bars_now.groupBy("contract_id").agg(
             F.max(F.struct("close_ts", "close_trade_id", "close", "close_size")).alias("_l"))
         last = last.select("contract_id", F.col("_l.close_trade_id").alias("trade_id"), F.col("_l.close_ts").alias("ts"),
