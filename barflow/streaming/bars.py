@@ -61,27 +61,33 @@ def process_batch(spark: SparkSession, store: BarStore, contracts: DataFrame, ba
     bar_changes = cl.with_bucket(changed.select("contract_id", "date", *[F.col(f"w.{c}").alias(c) for c in WINNER],
                                                 F.lit(False).alias(cl.DELETED)), "contract_id").persist()
     try:
-        cl.write_changes(bar_changes, store.bars, batch_id, [cl.BUCKET])
+        cl.write_changes(bar_changes.repartition(cl.BUCKET), store.bars, batch_id, [cl.BUCKET])
         first_change = bar_changes.groupBy("contract_id").agg(F.min("date").alias("_from"))
         bars = current_bar_winners(spark, store, first_change).join(first_change, "contract_id")
         averaged = ind.sma(bars.select("contract_id", "date", "close", "_from"), ("contract_id",), "date", "close",
                            windows)
         sma_changes = cl.with_bucket(averaged.where(F.col("date") >= F.col("_from")).drop("_from")
                                      .withColumn(cl.DELETED, F.lit(False)), "contract_id")
-        cl.write_changes(sma_changes, store.sma, batch_id, [cl.BUCKET])
+        cl.write_changes(sma_changes.repartition(cl.BUCKET), store.sma, batch_id, [cl.BUCKET])
     finally:
         bar_changes.unpersist()
 
 
 def start(spark: SparkSession, delivered_lines: DataFrame, contracts: DataFrame, store_root: str,
-          trigger: dict | None = None) -> StreamingQuery:
-    """Start merging a stream of delivered lines into the bar and average tables."""
+          trigger: dict | None = None, batch_partitions: int | None = None) -> StreamingQuery:
+    """Start merging a stream of delivered lines into the bar and average tables.
+
+    ``batch_partitions`` sets the shuffle partitions of each micro-batch's
+    jobs (default: the session's).
+    """
+    from barflow.streaming.trades import _start_with_partitions
+
     store = BarStore(store_root)
     writer = (delivered_lines.select(*LINE_COLUMNS).writeStream
               .option("checkpointLocation", store.checkpoint)
-              .foreachBatch(lambda df, batch_id: process_batch(spark, store, contracts, df, batch_id)))
+              .foreachBatch(lambda df, batch_id: process_batch(df.sparkSession, store, contracts, df, batch_id)))
     writer = writer.trigger(**(trigger or {"availableNow": True}))
-    return writer.start()
+    return _start_with_partitions(spark, writer, batch_partitions)
 
 
 def read_bars(spark: SparkSession, store_root: str) -> DataFrame:

@@ -100,7 +100,8 @@ def process_batch(spark: SparkSession, store: TradeStore, updated: DataFrame, ba
                     if f.name not in ("contract_id", "day")]
         bar_changes = (bars.withColumn(cl.DELETED, F.lit(False))
                        .unionByName(gone.select("contract_id", "day", *null_bar, F.lit(True).alias(cl.DELETED))))
-        cl.write_changes(cl.with_bucket(bar_changes, "contract_id"), store.bars, batch_id, [cl.BUCKET])
+        cl.write_changes(cl.with_bucket(bar_changes, "contract_id").repartition(cl.BUCKET), store.bars, batch_id,
+                         [cl.BUCKET])
         contracts = touched.select("contract_id").distinct()
         bars_now = cl.current(cl.read_changes(spark, store.bars, cl.with_bucket(contracts, "contract_id")),
                               ["contract_id", "day"]).join(contracts, "contract_id", "left_semi")
@@ -118,19 +119,36 @@ def process_batch(spark: SparkSession, store: TradeStore, updated: DataFrame, ba
         changes.unpersist()
 
 
-def start(spark: SparkSession, messages: DataFrame, store_root: str, trigger: dict | None = None) -> StreamingQuery:
+def start(spark: SparkSession, messages: DataFrame, store_root: str, trigger: dict | None = None,
+          state_partitions: int | None = None) -> StreamingQuery:
     """Start the trade stream over a streaming DataFrame of trade messages.
 
     ``trigger`` defaults to processing everything available, then stopping;
     pass ``{"processingTime": "1 minute"}`` for a continuously running job.
+    ``state_partitions`` sets how many partitions the per-trade state is
+    spread over (default: the session's shuffle partitions); it is fixed
+    in the checkpoint by the first run, and the batch jobs use it too.
     """
     store = TradeStore(store_root)
     versions = trade_versions_stream(messages.select(*tr.TRADE_COLUMNS))
     writer = (versions.writeStream.outputMode("update")
               .option("checkpointLocation", store.checkpoint)
-              .foreachBatch(lambda df, batch_id: process_batch(spark, store, df, batch_id)))
+              .foreachBatch(lambda df, batch_id: process_batch(df.sparkSession, store, df, batch_id)))
     writer = writer.trigger(**(trigger or {"availableNow": True}))
-    return writer.start()
+    return _start_with_partitions(spark, writer, state_partitions)
+
+
+def _start_with_partitions(spark: SparkSession, writer, partitions: int | None) -> StreamingQuery:
+    """Start ``writer``; the query copies the session settings when it starts."""
+    if partitions is None:
+        return writer.start()
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(key, previous)
 
 
 def read_clean_trades(spark: SparkSession, store_root: str) -> DataFrame:
