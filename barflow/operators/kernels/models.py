@@ -151,7 +151,60 @@ def _ar_fit(z: np.ndarray, p: int, const: bool):
     return coef, float(resid @ resid), resid
 
 
-def fit_arima(y: np.ndarray, dates: np.ndarray, max_p: int = 5) -> Fit:
+def _arma_residuals(z, c, phi, theta):
+    """Conditional residuals of an ARMA model, pre-sample residuals zero.
+
+    The AR part is vectorised; the MA part is the short recursion
+    ``e[t] = a[t] - sum(theta[j] * e[t-1-j])`` over plain floats.
+    """
+    p, q = len(phi), len(theta)
+    n = len(z)
+    a = z[p:] - c
+    for i in range(p):
+        a = a - phi[i] * z[p - 1 - i:n - 1 - i]
+    a = a.tolist()
+    th = [float(v) for v in theta]
+    e = [0.0] * (n - p)
+    for t in range(n - p):
+        v = a[t]
+        for j in range(q):
+            if t - 1 - j >= 0:
+                v -= th[j] * e[t - 1 - j]
+        e[t] = v
+    resid = np.asarray(e)
+    full = np.zeros(n)
+    full[p:] = resid
+    return resid, full
+
+
+def _arma_fit(z: np.ndarray, p: int, q: int, const: bool):
+    """ARMA(p, q) by conditional sum of squares, started from the AR fit."""
+    start = _ar_fit(z, p, const)
+    if start is None or len(z) - p < p + q + 3:
+        return None
+    coef0 = start[0]
+    x0 = np.concatenate([coef0[:p], np.zeros(q), coef0[p:] if const else []])
+
+    def unpack(v):
+        phi = v[:p]
+        theta = np.tanh(v[p:p + q])
+        c = v[p + q] if const else 0.0
+        return c, phi, theta
+
+    def css(v):
+        c, phi, theta = unpack(v)
+        r, _ = _arma_residuals(z, c, phi, theta)
+        return float(r @ r)
+
+    v, val = nelder_mead(css, x0, step=0.1, max_iter=120 * (p + q + 1))
+    c, phi, theta = unpack(v)
+    resid, full = _arma_residuals(z, c, phi, theta)
+    return c, phi, theta, val, resid, full
+
+
+def fit_arima(y: np.ndarray, dates: np.ndarray, max_p: int = 5, max_q: int = 2) -> Fit:
+    """Automatic ARIMA(p, d, q): d from repeated KPSS tests, then pure AR
+    orders up to ``max_p`` and ARMA orders up to (2, ``max_q``) by AICc."""
     y = np.asarray(y, dtype="float64")
     d = 0
     z = y.copy()
@@ -160,26 +213,44 @@ def fit_arima(y: np.ndarray, dates: np.ndarray, max_p: int = 5) -> Fit:
         d += 1
     const = d <= 1
     best = None
+    # Every candidate is scored on the same last rows, so AICc compares like with like.
+    common = max(len(z) - max_p, 3)
+
+    def score_of(resid, k):
+        tail = resid[-common:]
+        return _aicc(_gauss_loglik(float(tail @ tail), len(tail)), k, len(tail))
+
     for p in range(0, max_p + 1):
         res = _ar_fit(z, p, const)
         if res is None:
             continue
         coef, sse, resid = res
-        m = len(resid)
-        score = _aicc(_gauss_loglik(sse, m), p + int(const) + 1, m)
+        score = score_of(resid, p + int(const) + 1)
         if best is None or score < best[0]:
-            best = (score, p, coef, resid)
-    score, p, coef, resid = best
-    phi = coef[:p]
-    c = coef[p] if const else 0.0
+            full = np.zeros(len(z))
+            full[p:] = resid
+            best = (score, p, 0, coef[:p], np.zeros(0), coef[p] if const else 0.0, resid, full)
+    for p in range(0, 3):
+        for q in range(1, max_q + 1):
+            res = _arma_fit(z, p, q, const)
+            if res is None:
+                continue
+            c, phi, theta, sse, resid, full = res
+            score = score_of(resid, p + q + int(const) + 1)
+            if score < best[0]:
+                best = (score, p, q, phi, theta, c, resid, full)
+    score, p, q, phi, theta, c, resid, full_resid = best
     history = list(z)
+    past_e = list(full_resid)
 
     def forecast(h):
         hist = list(history)
+        errs = list(past_e)
         out = []
         for _ in range(h):
-            nxt = c + sum(phi[i] * hist[-1 - i] for i in range(p))
+            nxt = c + sum(phi[i] * hist[-1 - i] for i in range(p)) + sum(theta[j] * errs[-1 - j] for j in range(q))
             hist.append(nxt)
+            errs.append(0.0)
             out.append(nxt)
         out = np.asarray(out)
         for k in range(d):
@@ -202,8 +273,9 @@ def fit_arima(y: np.ndarray, dates: np.ndarray, max_p: int = 5) -> Fit:
         one_step[offset:] = y[offset:] - resid
     elif d == 1:
         one_step[offset:] = y[offset - 1:-1] + (z[-len(resid):] - resid)
-    desc = f"ARIMA({p},{d},0){' with constant' if const else ''}"
-    params = {"ar": [float(v) for v in phi], "constant": [float(c)], "d": [float(d)], "aicc": [float(score)]}
+    desc = f"ARIMA({p},{d},{q}){' with constant' if const else ''}"
+    params = {"ar": [float(v) for v in phi], "ma": [float(v) for v in theta], "constant": [float(c)],
+              "d": [float(d)], "aicc": [float(score)]}
     return Fit(desc, params, predictor, one_step)
 
 

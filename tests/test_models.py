@@ -76,3 +76,10 @@ def test_grouped_models_give_rows_for_every_series_and_fail_softly(spark):
     calib = model_fits.calibration_rows(recs).where("contract_id = 1")
     assert calib.count() == 3 * 12
     assert model_fits.forecast_rows(recs).where("contract_id = 1").count() == 3 * 10
+
+
+def test_arima_finds_a_moving_average_term():
+    rng = np.random.default_rng(3)
+    e = rng.normal(size=601)
+    fit = m.fit_arima(10 + e[1:] + 0.6 * e[:-1], business_days(600))
+    assert fit.desc.startswith("ARIMA(0,0,1)") and abs(fit.params["ma"][0] - 0.6) < 0.08
