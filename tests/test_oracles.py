@@ -43,6 +43,7 @@ CASES = [
     (trades.daily_bars_from_trades, "daily_trade_bars"),
     (trades.minute_bars_from_trades, "minute_trade_bars"),
     (trades.hourly_volume_profile, "hourly_trade_volume"),
+    (trades.trade_vendor_bar_reconciliation, "trade_vendor_reconciliation"),
     (markets.unpivot_commodity_prices, "long_commodity_prices"),
     (markets.commodity_correlation_matrix, "commodity_pair_correlations"),
     (markets.sugar_energy_pairs, "sugar_energy_price_pairs"),
