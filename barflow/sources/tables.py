@@ -22,7 +22,11 @@ def spread(df: DataFrame, parallelism: int | None = None) -> DataFrame:
     one cheap shuffle and uses every core.  Scans that already have enough
     partitions are returned unchanged.
     """
-    target = parallelism or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
+    try:
+        target = parallelism or df.sparkSession.sparkContext.defaultParallelism
+        current = df.rdd.getNumPartitions()
+    except Exception:  # sessions without a local SparkContext cannot report partitions
+        return df
+    if current < target:
         return df.repartition(target)
     return df
