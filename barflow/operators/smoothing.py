@@ -19,16 +19,25 @@ from barflow.session import ship_package
 
 
 def loess_rows(df: DataFrame, keys: Sequence[str] = ("contract_id",), time: str = "date", value: str = "close",
-               span: float = 0.75, name: str = "smooth") -> DataFrame:
-    """Add the LOESS smooth of ``value`` at every row, with x the row number 1..n."""
-    schema = T.StructType(list(df.schema.fields) + [T.StructField(name, T.DoubleType())])
+               span: float = 0.75, name: str = "smooth", window_rows: str | None = None) -> DataFrame:
+    """Add the LOESS smooth of ``value`` at every row, with x the row number 1..n.
+
+    ``window_rows`` names a column holding a window width in rows (such as
+    an inferred trend window); the span of each series is then that width
+    divided by its row count, instead of the fixed ``span``.
+    """
+    schema = T.StructType([f for f in df.schema.fields if f.name != window_rows] +
+                          [T.StructField(name, T.DoubleType())])
 
     def per_series(pdf: pd.DataFrame) -> pd.DataFrame:
         from barflow.operators.kernels.loess import loess
 
         pdf = pdf.sort_values(time, kind="mergesort").reset_index(drop=True)
         x = np.arange(1, len(pdf) + 1, dtype="float64")
-        pdf[name] = loess(x, pdf[value].to_numpy(dtype="float64"), x, span)
+        use = span
+        if window_rows is not None and len(pdf) and not pd.isna(pdf[window_rows].iloc[0]):
+            use = float(pdf[window_rows].iloc[0]) / len(pdf)
+        pdf[name] = loess(x, pdf[value].to_numpy(dtype="float64"), x, use)
         return pdf[[f.name for f in schema.fields]]
 
     ship_package(df.sparkSession)

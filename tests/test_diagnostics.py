@@ -88,3 +88,11 @@ def test_trend_regression_recovers_month_effects(spark):
     out = regression.trend_with_month(df).toPandas()
     assert out["slope"].iloc[0] == pytest.approx(0.001, rel=1e-9)
     assert np.allclose(out["fitted"], out["log_close"], atol=1e-9)
+
+
+def test_loess_width_from_a_window_column(spark):
+    df = seasonal_series(spark, n=60).withColumn("w", F.lit(30.0))
+    out = smoothing.loess_rows(df, window_rows="w").orderBy("date").toPandas()
+    assert "w" not in out.columns
+    y = out["close"].to_numpy()
+    assert np.allclose(out["smooth"].to_numpy(), loess(np.arange(1, 61.0), y, np.arange(1, 61.0), 0.5), atol=1e-12)
