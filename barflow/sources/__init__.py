@@ -1 +1 @@
-"""Readers for the raw feeds and reference tables."""
+"""Readers for the raw feeds, the delivery log and the side tables."""
