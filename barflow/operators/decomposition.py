@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from barflow.session import ship_package
+from barflow.session import ship_package, spread_groups
 
 STL_COLUMNS = ["observed", "season", "trend", "remainder", "seasadj"]
 
@@ -54,7 +54,7 @@ def decompose(df: DataFrame, periods: DataFrame, key: str = "contract_id", time:
         return out[[f.name for f in schema.fields]]
 
     ship_package(df.sparkSession)
-    return src.groupBy(key).applyInPandas(per_series, schema)
+    return spread_groups(src, [key]).groupBy(key).applyInPandas(per_series, schema)
 
 
 def anomaly_fences(stl_rows: DataFrame, key: str = "contract_id", alpha: float = 0.05) -> DataFrame:

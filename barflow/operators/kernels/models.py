@@ -67,11 +67,21 @@ def _ets_filter(y, alpha, beta, gamma, phi, trend, season, m, l0, b0, s0):
 
 
 def fit_ets(y: np.ndarray, dates: np.ndarray, period: int = 5) -> Fit:
+    """Exponential smoothing chosen by AICc.
+
+    Trend none, additive or damped; season none or additive (periods 2-24
+    with two full cycles); additive errors, and for positive data also
+    multiplicative errors, whose point forecasts follow the same recursion
+    but whose likelihood scales each error by its forecast.
+    """
     y = np.asarray(y, dtype="float64")
     n = len(y)
     best = None
-    candidates = [(t, s) for t in ("N", "A", "Ad") for s in ("N", "A")]
-    for trend_kind, season_kind in candidates:
+    positive = bool(np.all(y > 0))
+    candidates = [(e, t, s) for e in ("A", "M") for t in ("N", "A", "Ad") for s in ("N", "A")]
+    for error_kind, trend_kind, season_kind in candidates:
+        if error_kind == "M" and not positive:
+            continue
         trend = trend_kind != "N"
         damped = trend_kind == "Ad"
         season = season_kind == "A" and 2 <= period <= 24 and n >= 2 * period + 2
@@ -82,24 +92,32 @@ def fit_ets(y: np.ndarray, dates: np.ndarray, period: int = 5) -> Fit:
         b0 = (y[m:2 * m].mean() - y[:m].mean()) / m if trend and n >= 2 * m else 0.0
         s0 = (y[:m] - l0) if season else []
 
-        def unpack(v):
+        def unpack(v, trend=trend, season=season, damped=damped):
             alpha = _sigmoid(v[0])
             beta = _sigmoid(v[1]) * alpha if trend else 0.0
             gamma = _sigmoid(v[2]) * (1 - alpha) if season else 0.0
             phi = 0.8 + 0.18 * _sigmoid(v[3]) if damped else 1.0
             return alpha, beta, gamma, phi
 
-        def sse(v):
+        def neg_loglik(v, trend=trend, season=season, m=m, l0=l0, b0=b0, s0=s0, error_kind=error_kind,
+                       unpack=unpack):
             a, b, g, p = unpack(v)
             f, *_ = _ets_filter(y, a, b, g, p, trend, season, m, l0, b0, s0)
-            return float(np.sum((y - f) ** 2))
-
-        v, val = nelder_mead(sse, np.array([0.0, -2.0, -2.0, 1.0]), step=0.5, max_iter=150)
+            if error_kind == "A":
+                return -_gauss_loglik(float(np.sum((y - f) ** 2)), n)
+            if np.any(f <= 0):
+                return math.inf
+            rel = (y - f) / f
+            return -(_gauss_loglik(float(rel @ rel), n) - float(np.sum(np.log(f))))
+
+        v, val = nelder_mead(neg_loglik, np.array([0.0, -2.0, -2.0, 1.0]), step=0.5, max_iter=150)
+        if not math.isfinite(val):
+            continue
         k = 1 + int(trend) + int(season) + int(damped) + 1 + int(trend) + (m - 1 if season else 0)
-        score = _aicc(_gauss_loglik(val, n), k + 1, n)
+        score = _aicc(-val, k + 1, n)
         if best is None or score < best[0]:
-            best = (score, trend_kind, season_kind, v, unpack(v), m, l0, b0, s0, trend, season)
-    score, trend_kind, season_kind, v, (a, b, g, p), m, l0, b0, s0, trend, season = best
+            best = (score, error_kind, trend_kind, season_kind, unpack(v), m, l0, b0, s0, trend, season)
+    score, error_kind, trend_kind, season_kind, (a, b, g, p), m, l0, b0, s0, trend, season = best
     fitted, level, slope, seas = _ets_filter(y, a, b, g, p, trend, season, m, l0, b0, s0)
 
     def predictor(dates, steps):
@@ -110,7 +128,7 @@ def fit_ets(y: np.ndarray, dates: np.ndarray, period: int = 5) -> Fit:
             out.append(level + damp_sum * slope + s)
         return np.asarray(out)
 
-    desc = f"ETS(A,{trend_kind},{season_kind})"
+    desc = f"ETS({error_kind},{trend_kind},{season_kind})"
     params = {"alpha": [a], "beta": [b], "gamma": [g], "phi": [p], "aicc": [score]}
     return Fit(desc, params, predictor, fitted)
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from barflow.session import ship_package
+from barflow.session import ship_package, spread_groups
 
 # Forecasting models fitted per series, by model id.
 GROUPED_MODELS = {1: "arima_boost", 2: "ets", 3: "trend_season"}
@@ -93,7 +93,7 @@ def fit_models(split_rows: DataFrame, key: str = "contract_id", time: str = "dat
         return pd.DataFrame(out, columns=names)
 
     ship_package(split_rows.sparkSession)
-    src = split_rows.select(key, time, value, "split")
+    src = spread_groups(split_rows.select(key, time, value, "split"), [key])
     return src.groupBy(key).applyInPandas(per_series, schema)
 
 

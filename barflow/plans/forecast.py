@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from barflow.operators import forecasting as fc
 from barflow.plans.bars import clean_bars
-from barflow.session import job_folder
+from barflow.session import job_folder, materialize
 
 # Default forecast range (exclusive bounds), training share, horizon and band level.
 FORECAST_START = "2021-01-15"
@@ -119,14 +119,14 @@ def model_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _single_model_fit(spark, data_dir, models):
-    from barflow.operators import model_fits
-
     split = time_split(spark, data_dir)
     rec = _records(split, models, refit=False)
-    calib = model_fits.calibration_rows(rec)
-    desc = model_fits.model_rows(rec).select("contract_id", "model_id", "model_desc", "status")
-    return desc.join(calib, ["contract_id", "model_id"], "left").select(
-        "contract_id", "model_id", "model_desc", "status", "date", "actual", "prediction", "residual")
+    # One pass over the fitted records: test-row predictions, plus a row for
+    # each fit that failed.
+    keep = (F.col("record") == "calibration") | ((F.col("record") == "model") & (F.col("status") == "failed"))
+    return rec.where(keep).select(
+        "contract_id", "model_id", "model_desc", "status", "date", "actual", "prediction",
+        (F.col("actual") - F.col("prediction")).alias("residual"))
 
 
 def auto_arima_fit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -173,7 +173,7 @@ def forecast_workflow(spark: SparkSession, data_dir: str) -> DataFrame:
     from barflow.operators import model_fits
 
     split = time_split(spark, data_dir)
-    records = _records(split, refit=True)
+    records = materialize(_records(split, refit=True), "forecast_workflow")
     calib = _all_calibration(split, records)
     bands = fc.prediction_bands(calib, LEVEL)
     full = _lasso(split.select("contract_id", "date", "close"))

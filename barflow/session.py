@@ -92,3 +92,33 @@ def job_folder(spark: SparkSession, name: str) -> str | None:
     import uuid
 
     return f"{root.rstrip('/')}/barflow-jobs/{name}/{uuid.uuid4().hex}"
+
+
+def spread_groups(df, keys):
+    """Hash-partition ``df`` on ``keys`` into one partition per core.
+
+    Grouped pandas stages that fit models are CPU-heavy on little data;
+    adaptive execution would otherwise merge their small shuffle partitions
+    and run every group in a single task.  An explicit partition count is
+    kept as given, and the grouped stage then needs no further shuffle.
+    """
+    try:
+        n = df.sparkSession.sparkContext.defaultParallelism
+    except Exception:  # sessions without a local SparkContext
+        n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(max(int(n), 1), *keys)
+
+
+def materialize(df, name: str):
+    """Compute ``df`` once for several consumers.
+
+    With a shared ``spark.checkpoint.dir`` the result is written there and
+    read back, which also cuts the lineage (a lost executor does not send
+    the work back to the start); otherwise it is persisted in memory and on
+    local disk.
+    """
+    folder = job_folder(df.sparkSession, name)
+    if folder is None:
+        return df.persist()
+    df.write.mode("overwrite").parquet(folder)
+    return df.sparkSession.read.parquet(folder)
