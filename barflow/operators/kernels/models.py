@@ -47,23 +47,29 @@ def _sigmoid(x):
 # season none or additive.  Ranked by AICc.
 
 def _ets_filter(y, alpha, beta, gamma, phi, trend, season, m, l0, b0, s0):
-    n = len(y)
-    level, slope = l0, b0
-    seas = list(s0) if season else []
-    fitted = np.empty(n)
-    for t in range(n):
+    """One pass of the additive-component smoothing recursions.
+
+    Runs over plain Python floats: the recursion is sequential, and float
+    arithmetic is several times faster than indexing NumPy scalars.
+    """
+    ys = y.tolist() if hasattr(y, "tolist") else list(y)
+    alpha, beta, gamma, phi = float(alpha), float(beta), float(gamma), float(phi)
+    level, slope = float(l0), float(b0)
+    seas = [float(v) for v in s0] if season else []
+    fitted = [0.0] * len(ys)
+    for t, obs in enumerate(ys):
         s = seas[t % m] if season else 0.0
         damp = phi * slope if trend else 0.0
         yhat = level + damp + s
         fitted[t] = yhat
-        e = y[t] - yhat
+        e = obs - yhat
         new_level = level + damp + alpha * e
         if trend:
             slope = damp + beta * e
         if season:
             seas[t % m] = s + gamma * e
         level = new_level
-    return fitted, level, slope, seas
+    return np.asarray(fitted), level, slope, seas
 
 
 def fit_ets(y: np.ndarray, dates: np.ndarray, period: int = 5) -> Fit:
