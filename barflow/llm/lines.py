@@ -10,8 +10,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barflow.llm.storage import stored
 from barflow.llm.text import SPACES
 
+#: Most line hashes that are broadcast (8 bytes each).
+BROADCAST_LINES = 1_000_000
+#: Parts that a host's pages are dealt to where the hashes are too many for that.
+PARTS = 64
+
 
 def line_hash(line: Column) -> Column:
     """Hash of a line without the white space around it."""
@@ -53,9 +59,15 @@ def drop_boilerplate_lines(pages: DataFrame, host: str, text: str = "text", rati
     lines went.  Null texts stay null, null hosts count as one host, and an
     input column named ``dropped_lines`` is replaced.
     """
-    bad = boilerplate_lines(pages, host, text, ratio, min_pages)
+    bad = stored(boilerplate_lines(pages, host, text, ratio, min_pages), "boilerplate")
     lines = F.split(F.col(text), "\n")
-    joined = pages.drop("dropped_lines").withColumn("__host", host_name(host)).join(bad, "__host", "left")
+    hosted = pages.drop("dropped_lines").withColumn("__host", host_name(host))
+    if (bad.agg(F.sum(F.size("__lines"))).first()[0] or 0) <= BROADCAST_LINES:
+        joined = hosted.join(F.broadcast(bad), "__host", "left")
+    else:
+        parts = F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1)))
+        joined = (hosted.withColumn("__part", F.pmod(F.xxhash64(text), F.lit(PARTS)).cast("int"))
+                  .join(bad.withColumn("__part", parts), ["__host", "__part"], "left"))
     kept = F.when(F.col("__lines").isNull(), lines).otherwise(
         F.filter(lines, lambda x: ~F.array_contains(F.col("__lines"), line_hash(x))))
     some = F.exists("__kept", lambda x: F.btrim(x, F.lit(SPACES)) != "")
