@@ -84,12 +84,12 @@ class ToxicityModel:
         return found / (found + self.threshold)
 
 
-def train_ordinary(texts: list[list[bytes]]) -> bytes:
+def train_ordinary(texts: list[bytes]) -> bytes:
     """Dictionary content trained on passages of ordinary texts.
 
     Where there are too few for the trainer, the passages are the content.
     """
-    passages = [b" ".join(words[i:i + 32]) for words in texts for i in range(0, len(words), 32)]
+    passages = [text[i:i + 200] for text in texts for i in range(0, len(text), 200)]
     passages = random.Random(0).sample(passages, min(len(passages), 20_000))
     try:
         return zstd.train_dictionary(ORDINARY_SIZE, passages, k=64, d=8).as_bytes()[-ORDINARY_SIZE * 3 // 4:]
@@ -97,18 +97,22 @@ def train_ordinary(texts: list[list[bytes]]) -> bytes:
         return (b" ".join(passages) + b" " * 64)[-ORDINARY_SIZE:]
 
 
-def train_toxic(toxic: list[list[bytes]], ordinary: list[list[bytes]]) -> bytes:
+def train_toxic(toxic: list[bytes], ordinary: list[bytes]) -> bytes:
     """Dictionary content of the words that toxic texts share and ordinary ones lack, the most frequent last.
 
     A word counts once for each pair of words around its first place in a
     text, so that copies of one text count once.
     """
-    places = {place for words in toxic for place in
-              {w: (a, w, b) for a, w, b in zip([b"", *words][-2::-1], words[::-1], [b"", *words[:0:-1]])}.values()}
-    known = {w for words in ordinary for w in words}
+    known: set[bytes] = set()
+    for text in ordinary:
+        known.update(text.split())
+    places: set[tuple[bytes, bytes, bytes]] = set()
+    for text in toxic:
+        words = text.split()
+        first = {w: (a, w, b) for a, w, b in zip([b"", *words][-2::-1], words[::-1], [b"", *words[:0:-1]])}
+        places.update(place for w, place in first.items() if w not in known and len(w) <= LONGEST)
     often = max(2, min(5, len(toxic) // 8), len(toxic) // 100)
-    shared = sorted((n, w) for w, n in Counter(w for _, w, _ in places).items()
-                    if n >= often and w not in known and len(w) <= LONGEST)
+    shared = sorted((n, w) for w, n in Counter(w for _, w, _ in places).items() if n >= often)
     content = b" ".join([b"", *[w for _, w in shared], b""])
     return content[-TOXIC_SIZE:] if shared else b""
 
@@ -120,26 +124,25 @@ def fit(texts: Iterable[tuple[bytes, int]]) -> ToxicityModel:
     """
     groups: tuple[list, list] = ([], [])
     for text, label in sorted(set(texts)):
-        groups[label].append(text.lower().split())
+        groups[label].append(text.lower())
     if not groups[0] or not groups[1]:
         return ToxicityModel(b"", b"")
     for texts_of_class in groups:
         random.Random(0).shuffle(texts_of_class)
-    held = [words[:len(words) // 3] for words in groups]
-    rest = [words[len(words) // 3:] for words in groups]
+    held = [own[:len(own) // 3] for own in groups]
+    rest = [own[len(own) // 3:] for own in groups]
     model = ToxicityModel(train_ordinary(groups[0]), train_toxic(groups[1], groups[0]))
     if all(held):
         model.threshold = calibrate(ToxicityModel(model.ordinary, train_toxic(rest[1], rest[0])), *held)
     return model
 
 
-def calibrate(model: ToxicityModel, ordinary: list[list[bytes]], toxic: list[list[bytes]]) -> float:
+def calibrate(model: ToxicityModel, ordinary: list[bytes], toxic: list[bytes]) -> float:
     """The threshold that errs least on texts the model hasn't seen, each class counting the same.
 
     It lies midway between the values it parts, or stays as it is if no value does better than chance.
     """
-    found = sorted((model.distance(b" ".join(words)), label) for label, texts in enumerate((ordinary, toxic))
-                   for words in texts)
+    found = sorted((model.distance(text), label) for label, texts in enumerate((ordinary, toxic)) for text in texts)
     error, best = 1.0, (1.0, model.threshold)
     for (value, label), (after, _) in zip(found, [*found[1:], (1.0, 1)]):
         error += 1 / len(toxic) if label else -1 / len(ordinary)
