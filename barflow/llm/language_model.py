@@ -31,11 +31,12 @@ from barflow.llm.storage import stored
 from barflow.session import ship_package
 
 #: Size of the filter, and bits it has for each pair and level at least.
-FILTER_BYTES, BITS_EACH = 32 << 20, 9
+FILTER_BYTES, BITS_EACH = 16 << 20, 9
 PROBES = 3
 #: The filter is built in blocks; a pair's block takes the top bits of its hash.
-BLOCKS = 256
-#: Words whose exact counts travel with the filter.
+BLOCKS = 1024
+BLOCK_SHIFT = np.uint64(64 - 10)
+#: Words whose exact counts travel with the filter, at most.
 FREQUENT = 400_000
 #: Weight of the pair estimate.
 PAIR_WEIGHT = 0.05
@@ -100,7 +101,7 @@ def count_pairs(texts: DataFrame) -> DataFrame:
         for batch in batches:
             found = [pairs(words) for words, _ in hashed_words(batch.column(0), hasher)]
             pair, n = np.unique(np.concatenate(found or [np.zeros(0, np.uint64)]), return_counts=True)
-            cuts = np.searchsorted(pair, np.arange(1, BLOCKS, dtype=np.uint64) << np.uint64(56))
+            cuts = np.searchsorted(pair, np.arange(1, BLOCKS, dtype=np.uint64) << BLOCK_SHIFT)
             packed = [(i, p.tobytes(), c.astype(np.uint32).tobytes()) for i, (p, c) in
                       enumerate(zip(np.split(pair, cuts), np.split(n, cuts))) if len(p)]
             yield pa.RecordBatch.from_pylist([dict(zip(("block", "pairs", "counts"), x)) for x in packed],
@@ -123,25 +124,28 @@ def probe_places(pair: np.ndarray, level: int, size: int) -> Iterator[np.ndarray
         yield (first + np.uint64(i) * step) % np.uint64(size)
 
 
-def merge_block(group: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct pairs of one block and their total counts."""
+def merge_block(group: pd.DataFrame) -> pd.DataFrame:
+    """One row with the distinct pairs of a block and their levels."""
     pair = np.frombuffer(b"".join(group["pairs"]), np.uint64)
     n = np.frombuffer(b"".join(group["counts"]), np.uint32)
     order = np.argsort(pair)
     pair, n = pair[order], n[order].astype(np.int64)
     first = np.flatnonzero(np.r_[True, pair[1:] != pair[:-1]])
-    return pair[first], np.add.reduceat(n, first)
+    level = levels(np.add.reduceat(n, first)).astype(np.uint8)
+    return pd.DataFrame({"block": group["block"][:1], "pairs": [pair[first].tobytes()], "levels": [level.tobytes()]})
 
 
 def build_filter(packed: DataFrame, size: int = FILTER_BYTES) -> np.ndarray:
-    """The filter as an array (block, byte)."""
-    packed = stored(packed, "word-pairs")
+    """The filter as an array (block, byte); the row after the last block holds the lowest level entered."""
+    merged = stored(packed.groupBy("block").applyInPandas(merge_block, "block int, pairs binary, levels binary"),
+                    "word-pairs")
 
-    def sizes(group: pd.DataFrame) -> pd.DataFrame:
-        per = np.bincount(levels(merge_block(group)[1]), minlength=64)
-        return pd.DataFrame({"level": np.arange(64), "pairs": per[:64]})
+    def sizes(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            per = np.bincount(np.frombuffer(b"".join(frame["levels"]), np.uint8), minlength=64)
+            yield pd.DataFrame({"level": np.arange(64), "pairs": per[:64]})
 
-    found = packed.groupBy("block").applyInPandas(sizes, "level int, pairs long").groupBy("level").agg(F.sum("pairs"))
+    found = merged.select("levels").mapInPandas(sizes, "level int, pairs long").groupBy("level").agg(F.sum("pairs"))
     per = np.zeros(64, np.int64)
     for level, n in found.collect():
         per[level] = n
@@ -150,17 +154,19 @@ def build_filter(packed: DataFrame, size: int = FILTER_BYTES) -> np.ndarray:
     least = 1 + int(np.argmax(entries * BITS_EACH <= size * 8))
     width = size // BLOCKS
 
-    def fill(group: pd.DataFrame) -> pd.DataFrame:
-        pair, n = merge_block(group)
-        level, bits = levels(n), np.zeros(width * 8, bool)
-        for at in range(least, int(level.max()) + 1):
-            for places in probe_places(pair[level >= at], at, width * 8):
-                bits[places] = True
-        return pd.DataFrame({"block": group["block"][:1], "bits": [np.packbits(bits, bitorder="little").tobytes()]})
+    def fill(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            for block, pair, level in zip(frame["block"], frame["pairs"], frame["levels"]):
+                pair, level = np.frombuffer(pair, np.uint64), np.frombuffer(level, np.uint8)
+                bits = np.zeros(width * 8, bool)
+                for at in range(least, int(level.max()) + 1):
+                    for places in probe_places(pair[level >= at], at, width * 8):
+                        bits[places] = True
+                yield pd.DataFrame({"block": [block], "bits": [np.packbits(bits, bitorder="little").tobytes()]})
 
     table = np.zeros((BLOCKS + 1, width), np.uint8)
     table[BLOCKS, 0] = least
-    for block, bits in packed.groupBy("block").applyInPandas(fill, "block int, bits binary").toLocalIterator():
+    for block, bits in merged.mapInPandas(fill, "block int, bits binary").toLocalIterator():
         table[block] = np.frombuffer(bits, np.uint8)
     return table
 
@@ -172,7 +178,7 @@ def pair_counts(table: np.ndarray, pair: np.ndarray) -> np.ndarray:
     counts, left, level = np.zeros(len(pair)), np.arange(len(pair)), least
     while len(left):
         own, hit = pair[left], np.ones(len(left), bool)
-        base = (own >> np.uint64(56)) * np.uint64(width)
+        base = (own >> BLOCK_SHIFT) * np.uint64(width)
         for places in probe_places(own, level, width * 8):
             hit &= (flat[base + (places >> np.uint64(3))] >> (places & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
         left = left[hit]
@@ -181,6 +187,18 @@ def pair_counts(table: np.ndarray, pair: np.ndarray) -> np.ndarray:
     return counts
 
 
+def frequent_words(vocabulary: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes, in order, and counts of the words above the lowest frequency that no more than ``most`` words reach."""
+    frequency = F.floor(F.log2("n") * 16).cast("int")
+    steps = sorted(vocabulary.groupBy(frequency.alias("frequency")).count().collect(), reverse=True)
+    reach = np.cumsum([n for _, n in steps])
+    lowest = max([f for (f, _), total in zip(steps, reach) if total <= most][-1:], default=1 << 30)
+    top = vocabulary.filter(frequency >= lowest).select("word", "n").toArrow()
+    word, n = (top.column(i).to_numpy() for i in (0, 1))
+    order = np.argsort(word)
+    return word[order], n[order]
+
+
 def score_documents(docs: DataFrame, training: Column, key: str = "doc_id", text: str = "text",
                     frequent: int = FREQUENT, weight: float = PAIR_WEIGHT) -> DataFrame:
     """Score every text by a model of the rows for which ``training`` holds.
@@ -198,8 +216,7 @@ def score_documents(docs: DataFrame, training: Column, key: str = "doc_id", text
     vocabulary = stored(count_words(train).groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
     total, distinct = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     table = build_filter(count_pairs(train))
-    top = vocabulary.orderBy(F.desc("n"), "word").limit(frequent).toPandas().sort_values("word")
-    shared = spark.sparkContext.broadcast((top["word"].to_numpy(), top["n"].to_numpy(), table))
+    shared = spark.sparkContext.broadcast((*frequent_words(vocabulary, frequent), table))
     whole = float(total + distinct + 1)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
