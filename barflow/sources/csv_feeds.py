@@ -11,6 +11,7 @@ newest-delivery merge are then those of :mod:`barflow.sources.feeds`.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -69,6 +70,13 @@ def typed_bars(df: DataFrame) -> DataFrame:
     return out.na.drop("any")
 
 
+def _full_path(spark: SparkSession, path: str) -> str:
+    """``path`` with its file system and all folders, so that every spelling of one file agrees."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    file_system = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return re.sub("^file:/+", "file:/", file_system.makeQualified(hadoop_path).toString())
+
+
 def read_feed_files(spark: SparkSession, specs: Sequence[FeedSpec]) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Read the files of ``specs``; return (bar_files, bar_lines, contracts).
 
@@ -77,7 +85,7 @@ def read_feed_files(spark: SparkSession, specs: Sequence[FeedSpec]) -> tuple[Dat
     source reads each file front to back and the generated row id grows with
     the position, so numbering by it within the file gives the line number.
     """
-    spec_rows = [(s.path, s.contract_id, s.symbol, s.vendor_ticker) for s in specs]
+    spec_rows = [(_full_path(spark, s.path), s.contract_id, s.symbol, s.vendor_ticker) for s in specs]
     spec_df = spark.createDataFrame(spec_rows, "spec_path string, contract_id long, symbol string, vendor_ticker string")
     raw = (spark.read.format("text").load([s.path for s in specs])
            .select(F.col("value").alias("line"),
@@ -85,11 +93,8 @@ def read_feed_files(spark: SparkSession, specs: Sequence[FeedSpec]) -> tuple[Dat
                    F.url_decode(F.regexp_replace(F.col("_metadata.file_path"), r"\+", "%2B")).alias("file_path"),
                    F.col("_metadata.file_modification_time").alias("delivered_at"),
                    F.monotonically_increasing_id().alias("_pos")))
-    # Match each file to its spec by path suffix, so relative and absolute
-    # spellings of the same file agree.
     files = raw.select("file_path", "delivered_at").distinct()
-    matched = files.join(F.broadcast(spec_df), F.col("file_path").endswith(
-        F.regexp_replace("spec_path", r"^file:", "")), "inner")
+    matched = files.join(spec_df, F.regexp_replace("file_path", "^file:/+", "file:/") == F.col("spec_path"))
     file_ids = matched.select("file_path", "contract_id", "symbol", "vendor_ticker", "delivered_at",
                               F.xxhash64("file_path").alias("file_id"))
     is_header = F.regexp_like(F.col("line"), F.lit(r"^\s*Date\s*(,|$)"))

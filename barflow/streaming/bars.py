@@ -27,6 +27,10 @@ from barflow.streaming import changelog as cl
 
 LINE_COLUMNS = ["file_id", "line_no", "line", "contract_id", "header", "delivered_at"]
 WINNER = ["delivered_at", "file_id", "line_no", "symbol", *feeds.VALUE_COLUMNS]
+LOG_COLUMNS = f"{cl.DELETED} boolean, {cl.BATCH} int, {cl.BUCKET} int"
+BAR_LOG = ("contract_id long, date date, delivered_at timestamp, file_id long, line_no int, symbol string, "
+           + "".join(f"{c} double, " for c in feeds.VALUE_COLUMNS) + LOG_COLUMNS)
+SMA_LOG = f"contract_id long, date date, close double, sma_20 double, sma_50 double, {LOG_COLUMNS}"
 
 
 class BarStore:
@@ -37,10 +41,15 @@ class BarStore:
         self.checkpoint = f"{self.root}/_checkpoint"
 
 
-def current_bar_winners(spark: SparkSession, store: BarStore, contracts: DataFrame | None = None) -> DataFrame:
-    """Current winning lines; with ``contracts`` only the hash buckets holding them are read."""
+def current_bar_winners(spark: SparkSession, store: BarStore, contracts: DataFrame | None = None,
+                        before: int | None = None) -> DataFrame:
+    """Current winning lines; with ``contracts`` only the hash buckets holding
+    them are read, with ``before`` only the batches before that one."""
     buckets = cl.with_bucket(contracts.select("contract_id"), "contract_id") if contracts is not None else None
-    return cl.current(cl.read_changes(spark, store.bars, buckets), ["contract_id", "date"])
+    changes = cl.read_changes(spark, store.bars, buckets, BAR_LOG)
+    if before is not None:
+        changes = changes.where(F.col(cl.BATCH) < before)
+    return cl.current(changes, ["contract_id", "date"])
 
 
 def process_batch(spark: SparkSession, store: BarStore, contracts: DataFrame, batch: DataFrame, batch_id: int,
@@ -50,7 +59,8 @@ def process_batch(spark: SparkSession, store: BarStore, contracts: DataFrame, ba
     kept = feeds.kept_lines(feeds.classify_lines(lines, feeds.file_specs(files, contracts)))
     new = kept.groupBy("contract_id", "date").agg(F.max(F.struct(*WINNER)).alias("w"))
     if cl.exists(spark, store.bars):
-        old = (current_bar_winners(spark, store, new.select("contract_id"))
+        # A replayed batch must not compare its lines with what it wrote the first time.
+        old = (current_bar_winners(spark, store, new.select("contract_id"), batch_id)
                .join(new.select("contract_id", "date"), ["contract_id", "date"], "left_semi")
                .select("contract_id", "date", F.struct(*WINNER).alias("old")))
     else:
@@ -98,5 +108,5 @@ def read_bars(spark: SparkSession, store_root: str) -> DataFrame:
 
 def read_sma(spark: SparkSession, store_root: str) -> DataFrame:
     """The current moving averages."""
-    s = cl.current(cl.read_changes(spark, BarStore(store_root).sma), ["contract_id", "date"])
+    s = cl.current(cl.read_changes(spark, BarStore(store_root).sma, schema=SMA_LOG), ["contract_id", "date"])
     return s.select("contract_id", "date", "close", "sma_20", "sma_50")

@@ -54,7 +54,7 @@ def trade_changes(updated: DataFrame) -> DataFrame:
     v = F.col("v")
     current_day = utc_day(v["ts"])
     ex = updated.select("trade_id", "v", "cancelled", F.explode("seen").alias("s"))
-    live = (~F.col("cancelled")) & (F.col("s.contract_id") == v["contract_id"]) & (F.col("s.day") == current_day)
+    live = (~F.col("cancelled")) & F.col("s.contract_id").eqNullSafe(v["contract_id"]) & F.col("s.day").eqNullSafe(current_day)
     return ex.select(
         "trade_id", F.col("s.contract_id").alias("contract_id"), F.col("s.day").alias("day"),
         *[F.when(live, v[c]).alias(c) for c in tr.TRADE_COLUMNS if c not in ("trade_id", "contract_id")],
@@ -66,7 +66,8 @@ def current_trades(spark: SparkSession, store: TradeStore, days: DataFrame | Non
     changes = cl.read_changes(spark, store.trades)
     if days is not None:
         changes = changes.join(F.broadcast(days), "day", "left_semi")
-    return cl.current(changes, ["trade_id", "day"])
+    # A trade's messages may name several contracts on one day, so the contract is part of the key.
+    return cl.current(changes, ["trade_id", "contract_id", "day"])
 
 
 BAR_COLUMNS = ["contract_id", "day", "open", "high", "low", "close", "volume", "n_trades", "vwap",

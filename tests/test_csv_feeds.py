@@ -51,3 +51,13 @@ def test_read_rename_tag_stack(spark):
     out = {(r["symbol"], r["date"]): r for r in typed_bars(stack_feeds(fa, fb)).collect()}
     assert set(out) == {("A", dt.date(2021, 7, 2)), ("B", dt.date(2021, 7, 1))}
     assert out[("B", dt.date(2021, 7, 1))]["close"] == 9.0 and out[("B", dt.date(2021, 7, 1))]["volume"] == 0.0
+
+
+def test_file_names_that_end_alike_stay_apart(spark):
+    folder = tempfile.mkdtemp(prefix="feeds-")
+    head = "Date,%T.Default Open,%T.Default High,%T.Default Low,%T.Default Close,VOL (%T).Volume,OpenInterest.Default\n"
+    paths = [_write(folder, name, head + "7/1/2021,1,2,0.5,1.5,10,5\n") for name in ("5.csv", "15.csv")]
+    specs = [FeedSpec(os.path.relpath(paths[0]), 1, "A", "%T"), FeedSpec("file://" + paths[1], 2, "B", "%T")]
+    files, lines, _ = read_feed_files(spark, specs)
+    assert files.count() == 2 and lines.count() == 2
+    assert sorted(r["symbol"] for r in load_bars(spark, specs).collect()) == ["A", "B"]

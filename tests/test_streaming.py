@@ -25,7 +25,9 @@ BATCHES = [
      (2, 7, T0 + S, 11.0, 2, "S", None, T0 + dt.timedelta(days=1, seconds=3))],
     [(2, 7, T0 + S, 11.5, 2, "S", "correct", T0 + dt.timedelta(days=2)),
      (4, 7, T0 + dt.timedelta(days=1), None, None, None, "cancel", T0 + dt.timedelta(days=2, seconds=1)),
-     (3, 8, T0 + 2 * S, 20.0, 1, None, None, T0 + dt.timedelta(days=2, seconds=2))],
+     (3, 8, T0 + 2 * S, 20.0, 1, None, None, T0 + dt.timedelta(days=2, seconds=2)),
+     # One trade reported under two contracts on one day.
+     (6, 8, T0, 19.0, 4, "B", None, T0 + S), (6, 7, T0, 19.0, 4, "B", "correct", T0 + dt.timedelta(days=2))],
 ]
 
 
@@ -109,3 +111,19 @@ def test_bar_stream_restatements_update_later_averages(spark):
     assert ok, msg
     first = bar_stream.read_bars(spark, os.path.join(run, "store")).where("date = '2021-01-04'").collect()[0]
     assert first["close"] == 1.0 and first["file_id"] == 10
+
+
+def test_replayed_bar_batches_lose_nothing(spark):
+    schema = "file_id long, line_no int, line string, contract_id long, header string, delivered_at timestamp"
+    contracts = spark.createDataFrame([(1, "T", "%T 1!")], "contract_id long, symbol string, vendor_ticker string")
+    root = os.path.join(tempfile.mkdtemp(prefix="bar-replay-"), "store")
+    store, day = bar_stream.BarStore(root), dt.date(2021, 1, 4)
+    nothing_kept = [(9, 1, "not a bar", 1, HEADER, dt.datetime(2021, 3, 1))]
+    batches = [nothing_kept, _delivery(10, dt.datetime(2021, 3, 1), [1.0, 2.0, 3.0], day),
+               _delivery(11, dt.datetime(2021, 3, 2), [5.0, 6.0], day + dt.timedelta(days=2))]
+    for number, rows in enumerate(batches):
+        for _ in range(2):  # the second time as after a stop before the batch was committed
+            bar_stream.process_batch(spark, store, contracts, spark.createDataFrame(rows, schema), number)
+    closes = [r["close"] for r in bar_stream.read_bars(spark, root).orderBy("date").collect()]
+    assert closes == [1.0, 2.0, 5.0, 6.0]
+    assert bar_stream.read_sma(spark, root).count() == 4
