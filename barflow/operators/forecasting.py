@@ -30,8 +30,8 @@ def time_split(bars: DataFrame, key: str = "contract_id", time: str = "date", va
                start: str = "2021-01-15", end: str = "2022-03-01", prop: float = 0.9) -> DataFrame:
     """Cut each series to ``start < time < end`` and mark the first
     ``floor(n*prop)`` rows 'train', the rest 'test' (product in double)."""
-    if not 0 < prop < 1:
-        raise ValueError("prop must lie between 0 and 1")
+    if not 0.8 <= prop <= 0.9:
+        raise ValueError("prop must lie between 0.8 and 0.9")
     t = F.col(time)
     rows = bars.where((t > F.lit(start).cast("date")) & (t < F.lit(end).cast("date"))).select(key, time, value)
     ordered = Window.partitionBy(key).orderBy(time)

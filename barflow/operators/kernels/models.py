@@ -290,13 +290,10 @@ def fit_arima(y: np.ndarray, dates: np.ndarray, max_p: int = 5, max_q: int = 2)
         path = forecast(int(steps.max()))
         return path[steps - 1]
 
-    # One-step in-sample fitted values on the original scale (d of 0 or 1).
+    # One-step in-sample fitted values; differencing leaves the errors as they are.
     one_step = np.full(len(y), np.nan)
     offset = len(y) - len(resid)
-    if d == 0:
-        one_step[offset:] = y[offset:] - resid
-    elif d == 1:
-        one_step[offset:] = y[offset - 1:-1] + (z[-len(resid):] - resid)
+    one_step[offset:] = y[offset:] - resid
     desc = f"ARIMA({p},{d},{q}){' with constant' if const else ''}"
     params = {"ar": [float(v) for v in phi], "ma": [float(v) for v in theta], "constant": [float(c)],
               "d": [float(d)], "aicc": [float(score)]}

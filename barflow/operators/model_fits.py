@@ -70,6 +70,7 @@ def fit_models(split_rows: DataFrame, key: str = "contract_id", time: str = "dat
         last = dates.max()
         future = last + np.arange(1, horizon + 1).astype("timedelta64[D]")
         for model_id, name in models.items():
+            done = len(out)
             try:
                 if n_train < 10:
                     raise ValueError("too few training rows")
@@ -87,7 +88,8 @@ def fit_models(split_rows: DataFrame, key: str = "contract_id", time: str = "dat
                     for dte, pv in zip(future, pred):
                         out.append((k, "forecast", model_id, full.desc, "ok", len(y), pdf[time].max(), None,
                                     pd.Timestamp(dte).date(), None, float(pv)))
-            except Exception as exc:  # a failed fit is a row, not a failed job
+            except Exception as exc:  # a failed fit is one row, not a failed job
+                del out[done:]
                 out.append((k, "model", model_id, f"{name}: {type(exc).__name__}: {exc}"[:200], "failed",
                             n_train, train_end, None, None, None, None))
         return pd.DataFrame(out, columns=names)
