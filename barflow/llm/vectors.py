@@ -15,6 +15,7 @@ compared once, with their number as weight.
 
 from __future__ import annotations
 
+from functools import lru_cache
 from math import acos, ceil, log, log2, pi
 
 import numpy as np
@@ -37,6 +38,7 @@ CONFIDENCE = 4.0
 STEP = 512
 
 
+@lru_cache(maxsize=256)
 def rotation(size: int, number: int) -> np.ndarray:
     """A random orthogonal matrix, the same on every worker."""
     return np.linalg.qr(np.random.default_rng([size, number]).standard_normal((size, size)))[0]
@@ -66,6 +68,8 @@ def unit(vectors: np.ndarray) -> np.ndarray:
 def close_pairs(vectors: np.ndarray, cosine: float) -> tuple[np.ndarray, np.ndarray]:
     """(i, j) with i < j for all unit vectors of a bucket at ``cosine`` or more."""
     size = vectors.shape[1]
+    if len(vectors) < 2:
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
     turned = vectors @ rotation(size, 0)
     codes = np.where(turned > 0, 1.0, -1.0) / np.sqrt(size)
     factor = (codes * turned).sum(1)
@@ -89,31 +93,34 @@ def compare(group: pd.DataFrame, cosine: float, bits: int, tables: int) -> pd.Da
     ``b`` is a vector that ``a`` is connected with, ``links`` counts the
     vectors that this table is the first to link with ``a``.
     """
-    out = [pd.DataFrame({"a": np.zeros(0, np.int64), "b": np.zeros(0, np.int64), "links": np.zeros(0, np.int64)})]
-    for (_, table, _), bucket in group.groupby(["size", "table", "bucket"]):
-        if len(bucket) < 2:
-            continue
-        bucket = bucket.sort_values("first")
-        ids, copies = bucket["first"].to_numpy(), bucket["copies"].to_numpy()
-        vectors = unit(np.stack(bucket["embedding"].to_numpy()).astype(np.float64))
-        i, j = close_pairs(vectors, cosine)
-        if not len(i):
-            continue
-        lowest = np.arange(len(ids))
-        while True:  # ids are sorted, so the lowest place is the lowest id
-            before = lowest.copy()
-            np.minimum.at(lowest, j, before[i])
-            np.minimum.at(lowest, i, before[j])
-            if (lowest == before).all():
-                break
-        keys = bucket_keys(vectors, bits, tables)[:, :table]
-        new = np.ones(len(i), bool)
-        for at in range(table):
-            new &= keys[i, at] != keys[j, at]
-        links = (np.bincount(i[new], copies[j[new]], len(ids)) + np.bincount(j[new], copies[i[new]], len(ids)))
-        own = np.union1d(i, j)
-        out.append(pd.DataFrame({"a": ids[own], "b": ids[lowest[own]], "links": links[own].astype(np.int64)}))
-    return pd.concat(out)
+    out = [np.zeros((3, 0), np.int64)]
+    for _, own in group.groupby("size"):
+        own = own.sort_values(["table", "bucket", "first"])
+        table, bucket = own["table"].to_numpy(), own["bucket"].to_numpy()
+        vectors = unit(np.stack(own["embedding"].to_numpy()).astype(np.float64))
+        keys = bucket_keys(vectors, bits, tables)
+        first, weight = own["first"].to_numpy(), own["copies"].to_numpy()
+        starts = np.flatnonzero(np.r_[True, (table[1:] != table[:-1]) | (bucket[1:] != bucket[:-1])])
+        for start, end in zip(starts, np.r_[starts[1:], len(own)]):
+            i, j = close_pairs(vectors[start:end], cosine)
+            if not len(i):
+                continue
+            ids, copies = first[start:end], weight[start:end]
+            lowest = np.arange(len(ids))
+            while True:  # ids are sorted, so the lowest place is the lowest id
+                before = lowest.copy()
+                np.minimum.at(lowest, j, before[i])
+                np.minimum.at(lowest, i, before[j])
+                if (lowest == before).all():
+                    break
+            earlier = keys[start:end, :table[start]]
+            new = np.ones(len(i), bool)
+            for at in range(table[start]):
+                new &= earlier[i, at] != earlier[j, at]
+            links = np.bincount(i[new], copies[j[new]], len(ids)) + np.bincount(j[new], copies[i[new]], len(ids))
+            linked = np.union1d(i, j)
+            out.append(np.stack([ids[linked], ids[lowest[linked]], links[linked].astype(np.int64)]))
+    return pd.DataFrame(dict(zip(("a", "b", "links"), np.concatenate(out, axis=1))))
 
 
 def link_vectors(vectors: DataFrame, key: str = "vec_id", embedding: str = "embedding", cosine: float = COSINE,
