@@ -7,10 +7,11 @@ smoothed probability:
 
     P(w | v) = a * count(v w) / count(v) + (1 - a) * (count(w) + 1) / (N + V + 1)
 
-The filter has a fixed size and goes to every worker.  Pairs enter it from the
-smallest count at which they fit; rarer ones are left to the single words.
-Word counts are exact: the most frequent words travel with the filter, the
-counts of all others are joined to the texts that use them.
+The filter is split by the pairs' hashes into blocks, each sized for all pairs
+that it gets and held by a task of its own.  Texts are scored in runs: a run
+sends each block its distinct pairs once and gets their estimates back.  Word
+counts are exact: the most frequent words travel to every worker, all others
+are asked for like pairs.
 
 Words are lower-cased (A-Z) and hashed to 64 bits; a text ends with one end
 mark, which is counted as a word and is also what the first word follows.
@@ -23,6 +24,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,13 +32,14 @@ from barflow.llm.hashing import RangeHasher, mix, text_chunks
 from barflow.llm.storage import stored
 from barflow.session import ship_package
 
-#: Size of the filter, and bits it has for each pair and level at least.
-FILTER_BYTES, BITS_EACH = 16 << 20, 9
+#: Bits that the filter has for each pair and level.
+BITS_EACH = 9
 PROBES = 3
-#: The filter is built in blocks; a pair's block takes the top bits of its hash.
-BLOCKS = 1024
-BLOCK_SHIFT = np.uint64(64 - 10)
-#: Words whose exact counts travel with the filter, at most.
+#: Blocks of the filter at least, and bytes of text for each if that gives more.
+BLOCKS, BLOCK_TEXT = 1024, 4 << 20
+#: Bytes of text that are scored as one run, about; a longer text is not cut.
+RUN = 8 << 20
+#: Words whose exact counts travel to every worker, at most.
 FREQUENT = 400_000
 #: Weight of the pair estimate.
 PAIR_WEIGHT = 0.05
@@ -93,26 +96,52 @@ def count_words(texts: DataFrame) -> DataFrame:
     return texts.select("text").mapInArrow(run, "word long, n long")
 
 
-def count_pairs(texts: DataFrame) -> DataFrame:
-    """(``block``, ``pairs``, ``counts``): each batch's distinct pairs, packed by block of the filter."""
+def text_runs(texts: DataFrame, kind: str) -> DataFrame:
+    """(``run``, ``bytes``, ``ids``, ``texts``, ``training``): the rows of ``texts`` in lists of about ``RUN`` bytes."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher = RangeHasher()
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [pairs(words) for words, _ in hashed_words(batch.column(0), hasher)]
-            pair, n = np.unique(np.concatenate(found or [np.zeros(0, np.uint64)]), return_counts=True)
-            cuts = np.searchsorted(pair, np.arange(1, BLOCKS, dtype=np.uint64) << BLOCK_SHIFT)
-            packed = [(i, p.tobytes(), c.astype(np.uint32).tobytes()) for i, (p, c) in
-                      enumerate(zip(np.split(pair, cuts), np.split(n, cuts))) if len(p)]
-            yield pa.RecordBatch.from_pylist([dict(zip(("block", "pairs", "counts"), x)) for x in packed],
-                                             schema=pa.schema([("block", pa.int32()), ("pairs", pa.binary()),
-                                                               ("counts", pa.binary())]))
+            if not batch.num_rows:
+                continue
+            size = pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+            number = np.cumsum(size) // RUN
+            starts = np.flatnonzero(np.r_[True, number[1:] != number[:-1]])
+            cuts = pa.array(np.r_[starts, batch.num_rows], pa.int32())
+            yield pa.RecordBatch.from_arrays([pa.array(np.add.reduceat(size, starts)),
+                                              *[pa.ListArray.from_arrays(cuts, column) for column in batch.columns]],
+                                             names=["bytes", "ids", "texts", "training"])
+
+    runs = texts.mapInArrow(pack, f"bytes long, ids array<{kind}>, texts array<string>, training array<boolean>")
+    return stored(runs.select(F.monotonically_increasing_id().alias("run"), "*"), "text-runs")
+
+
+def run_words(texts: pa.Array, hasher: RangeHasher) -> tuple[np.ndarray, np.ndarray]:
+    """All word hashes of a run, and the row of each."""
+    words, rows = zip(*hashed_words(texts, hasher))
+    return np.concatenate(words), np.concatenate(rows)
 
-    return texts.select("text").mapInArrow(run, "block int, pairs binary, counts binary")
+
+def look_up(words: np.ndarray, known: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(counts, whether known) of words by the sorted hashes ``known`` and their counts ``times``."""
+    if not len(known):
+        return np.zeros(len(words)), np.zeros(len(words), bool)
+    own = words.view(np.int64)
+    at = np.minimum(np.searchsorted(known, own), len(known) - 1)
+    found = known[at] == own
+    return np.where(found, times[at], 0).astype(float), found
+
+
+def block_requests(hashes: np.ndarray, counts: np.ndarray, blocks: int) -> Iterator[tuple[int, bytes, bytes]]:
+    """(block, hashes, counts) of sorted hashes; the top bits of a hash are its block."""
+    shift = np.uint64(64 - (blocks.bit_length() - 1))
+    cuts = np.r_[0, np.searchsorted(hashes, np.arange(1, blocks, dtype=np.uint64) << shift), len(hashes)]
+    for block in np.flatnonzero(cuts[1:] > cuts[:-1]):
+        part = slice(cuts[block], cuts[block + 1])
+        yield int(block), hashes[part].tobytes(), counts[part].astype(np.uint32).tobytes()
 
 
 def levels(counts: np.ndarray) -> np.ndarray:
-    """1 + floor(log2 count)."""
+    """1 + floor(log2 count), 0 for a count of 0."""
     return np.frexp(counts.astype(np.float64))[1]
 
 
@@ -124,67 +153,37 @@ def probe_places(pair: np.ndarray, level: int, size: int) -> Iterator[np.ndarray
         yield (first + np.uint64(i) * step) % np.uint64(size)
 
 
-def merge_block(group: pd.DataFrame) -> pd.DataFrame:
-    """One row with the distinct pairs of a block and their levels."""
-    pair = np.frombuffer(b"".join(group["pairs"]), np.uint64)
-    n = np.frombuffer(b"".join(group["counts"]), np.uint32)
-    order = np.argsort(pair)
-    pair, n = pair[order], n[order].astype(np.int64)
-    first = np.flatnonzero(np.r_[True, pair[1:] != pair[:-1]])
-    level = levels(np.add.reduceat(n, first)).astype(np.uint8)
-    return pd.DataFrame({"block": group["block"][:1], "pairs": [pair[first].tobytes()], "levels": [level.tobytes()]})
-
-
-def build_filter(packed: DataFrame, size: int = FILTER_BYTES) -> np.ndarray:
-    """The filter as an array (block, byte); the row after the last block holds the lowest level entered."""
-    merged = stored(packed.groupBy("block").applyInPandas(merge_block, "block int, pairs binary, levels binary"),
-                    "word-pairs")
-
-    def sizes(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            per = np.bincount(np.frombuffer(b"".join(frame["levels"]), np.uint8), minlength=64)
-            yield pd.DataFrame({"level": np.arange(64), "pairs": per[:64]})
-
-    found = merged.select("levels").mapInPandas(sizes, "level int, pairs long").groupBy("level").agg(F.sum("pairs"))
-    per = np.zeros(64, np.int64)
-    for level, n in found.collect():
-        per[level] = n
-    # Entries if pairs of level m and above enter, each at all its levels from m on.
-    entries = np.array([sum(int(per[level]) * (level - m + 1) for level in range(m, 64)) for m in range(1, 64)])
-    least = 1 + int(np.argmax(entries * BITS_EACH <= size * 8))
-    width = size // BLOCKS
-
-    def fill(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            for block, pair, level in zip(frame["block"], frame["pairs"], frame["levels"]):
-                pair, level = np.frombuffer(pair, np.uint64), np.frombuffer(level, np.uint8)
-                bits = np.zeros(width * 8, bool)
-                for at in range(least, int(level.max()) + 1):
-                    for places in probe_places(pair[level >= at], at, width * 8):
-                        bits[places] = True
-                yield pd.DataFrame({"block": [block], "bits": [np.packbits(bits, bitorder="little").tobytes()]})
-
-    table = np.zeros((BLOCKS + 1, width), np.uint8)
-    table[BLOCKS, 0] = least
-    for block, bits in merged.mapInPandas(fill, "block int, bits binary").toLocalIterator():
-        table[block] = np.frombuffer(bits, np.uint8)
-    return table
-
-
-def pair_counts(table: np.ndarray, pair: np.ndarray) -> np.ndarray:
-    """Estimated count of each pair, by probing one level after another; 0 if the first is missing."""
-    least, width = int(table[BLOCKS, 0]), table.shape[1]
-    flat = table.reshape(-1)
-    counts, left, level = np.zeros(len(pair)), np.arange(len(pair)), least
+def fill_block(pair: np.ndarray, level: np.ndarray) -> np.ndarray:
+    """The bits of a block that holds every pair at all its levels."""
+    bits = np.zeros(max(64, int(level.sum()) * BITS_EACH), bool)
+    for at in range(1, int(level.max(initial=0)) + 1):
+        for places in probe_places(pair[level >= at], at, len(bits)):
+            bits[places] = True
+    return bits
+
+
+def pair_levels(bits: np.ndarray, pair: np.ndarray) -> np.ndarray:
+    """Highest level of each pair, by probing one after another; 0 if the first is missing."""
+    found, left, level = np.zeros(len(pair), np.uint8), np.arange(len(pair)), 1
     while len(left):
-        own, hit = pair[left], np.ones(len(left), bool)
-        base = (own >> BLOCK_SHIFT) * np.uint64(width)
-        for places in probe_places(own, level, width * 8):
-            hit &= (flat[base + (places >> np.uint64(3))] >> (places & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+        hit = np.ones(len(left), bool)
+        for places in probe_places(pair[left], level, len(bits)):
+            hit &= bits[places]
         left = left[hit]
-        counts[left] = 2.0 ** (level - 1)
+        found[left] = level
         level += 1
-    return counts
+    return found
+
+
+def answer_block(group: pd.DataFrame) -> pd.DataFrame:
+    """For every request to a block, the levels of its pairs (a byte each) or the counts of its words (8 bytes each)."""
+    hashes = np.frombuffer(b"".join(group["hashes"]), np.uint64)
+    item, at = np.unique(hashes, return_inverse=True)
+    found = np.bincount(at, np.frombuffer(b"".join(group["counts"]), np.uint32), len(item)).astype(np.int64)
+    if group["pairs"].iloc[0]:
+        found = pair_levels(fill_block(item, levels(found)), item)
+    ends = np.cumsum(group["hashes"].map(len).to_numpy() // 8)
+    return group[["run", "pairs", "block"]].assign(found=[x.tobytes() for x in np.split(found[at], ends[:-1])])
 
 
 def frequent_words(vocabulary: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray]:
@@ -205,57 +204,74 @@ def score_documents(docs: DataFrame, training: Column, key: str = "doc_id", text
 
     Returns ``key``, ``n_tokens``, ``n_known`` (tokens that training texts
     have), ``train_tokens``, ``base_score`` (single words, exact counts) and
-    ``score`` (the pair model), both log10 probabilities.  Null texts count as
-    empty, which still have an end mark.  Rows that share a key are scored
-    together with their rare words' sum of all.
+    ``score`` (the pair model), both log10 probabilities, for every row.  Null
+    texts count as empty, which still have an end mark.
     """
     spark = docs.sparkSession
     ship_package(spark)
-    texts = docs.select(key, F.col(text).alias("text"))
-    train = texts.filter(training)
-    vocabulary = stored(count_words(train).groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
+    kind = docs.schema[key].dataType.simpleString()
+    texts = docs.select(key, F.col(text).alias("text"), F.coalesce(training, F.lit(False)).alias("training"))
+    vocabulary = stored(count_words(texts.filter("training")).groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
     total, distinct = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    table = build_filter(count_pairs(train))
-    shared = spark.sparkContext.broadcast((*frequent_words(vocabulary, frequent), table))
+    shared = spark.sparkContext.broadcast(frequent_words(vocabulary, frequent))
     whole = float(total + distinct + 1)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher, (known, times, filled) = RangeHasher(), shared.value
+    runs = text_runs(texts, kind)
+    size = runs.agg(F.coalesce(F.sum("bytes"), F.lit(0))).first()[0]
+    blocks = max(BLOCKS, 1 << (size // BLOCK_TEXT).bit_length())
+
+    # A run's arrays are freed before the next run's are made, as each is a call of its own.
+    def ask(run: int, own: pa.Array, learn: np.ndarray, hasher: RangeHasher) -> Iterator[pa.RecordBatch]:
+        words, row = run_words(own, hasher)
+        learn = learn[row]
+        del row
+        rare = ~look_up(words, *shared.value)[1]
+        for paired in (True, False):
+            hashes, counted = (pairs(words), learn) if paired else (words[rare], learn[rare])
+            item, at = np.unique(hashes, return_inverse=True)
+            found = list(block_requests(item, np.bincount(at, counted, len(item)), blocks))
+            del hashes, counted, item, at
+            if found:
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([run] * len(found), pa.int64()), pa.array([paired] * len(found))]
+                    + [pa.array(x, t) for x, t in zip(zip(*found), (pa.int32(), pa.binary(), pa.binary()))],
+                    names=["run", "pairs", "block", "hashes", "counts"])
+
+    def ask_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher = RangeHasher()
         for batch in batches:
-            rows, out = batch.num_rows, np.zeros((4, batch.num_rows))
-            rare: list[tuple] = []
-            for words, row in hashed_words(batch.column(1), hasher):
-                counts, found = np.zeros(len(words)), np.zeros(len(words), bool)
-                own = words.view(np.int64)
-                if len(known):
-                    at = np.minimum(np.searchsorted(known, own), len(known) - 1)
-                    found = known[at] == own
-                    counts[found] = times[at[found]]
-                single = (counts + 1) / whole
-                before = np.r_[times[0] if len(known) and known[0] == 0 else 0.0, counts[:-1]]
-                double = np.minimum(1.0, pair_counts(filled, pairs(words)) / np.maximum(before, 1.0)) * (before > 0)
-                for i, value in enumerate((np.ones(len(words)), counts > 0, np.log10(counts + 1),
-                                           np.log10(weight * double + (1 - weight) * single))):
-                    out[i] += np.bincount(row, value, rows)
-                # A rare word's count is joined below; it then scales a probability that no pair adds to.
-                rare.append((own[~found], row[~found], (double[~found] == 0).astype(float)))
-            word, row, alone = (np.concatenate(x) for x in zip(*rare)) if rare else (np.zeros(0, np.int64),) * 3
-            ids = batch.column(0)
-            none = pa.nulls(rows, pa.int64())
-            yield pa.RecordBatch.from_arrays([ids, none, *[pa.array(x) for x in out]], names=names)
-            missing = pa.nulls(len(word), pa.float64())
-            yield pa.RecordBatch.from_arrays([ids.take(pa.array(row)), pa.array(word), *[missing] * 3,
-                                                pa.array(alone, pa.float64())], names=names)
-
-    names = [key, "word", "tokens", "known", "logs", "score"]
-    kind = docs.schema[key].dataType.simpleString()
-    parts = stored(texts.mapInArrow(run, f"`{key}` {kind}, word long, tokens double, known double, logs double, score double"),
-                   "text-scores")
-    rare = (parts.filter("word is not null").select(key, "word", F.col("score").alias("alone")).join(vocabulary, "word")
-            .select(key, F.lit(0.0).alias("tokens"), F.lit(1.0).alias("known"), F.log10(F.col("n") + 1).alias("logs"),
-                    (F.col("alone") * F.log10(F.col("n") + 1)).alias("score")))
-    return (parts.filter("word is null").drop("word").unionByName(rare).groupBy(key)
-            .agg(F.sum("tokens").cast("long").alias("n_tokens"), F.sum("known").cast("long").alias("n_known"),
-                 F.lit(total).cast("long").alias("train_tokens"),
-                 (F.sum("logs") - F.sum("tokens") * float(np.log10(whole))).alias("base_score"),
-                 F.sum("score").alias("score")))
+            for run, own, learn in zip(*batch.columns):
+                yield from ask(run.as_py(), own.values, learn.values.to_numpy(zero_copy_only=False), hasher)
+
+    def score(ids: pa.Array, own: pa.Array, answers: list[dict], hasher: RangeHasher) -> pa.RecordBatch:
+        words, row = run_words(own, hasher)
+        answers = sorted((x["block"], x["pairs"], x["found"]) for x in answers)
+        level, times = (np.frombuffer(b"".join(x for _, paired, x in answers if paired == of), form)
+                        for of, form in ((True, np.uint8), (False, np.int64)))
+        level = level[np.unique(pairs(words), return_inverse=True)[1]]
+        counts, known = look_up(words, *shared.value)
+        counts[~known] = times[np.unique(words[~known], return_inverse=True)[1]]
+        # The first word of a run follows an end mark, as the run's last token is one.
+        before = np.r_[counts[-1], counts[:-1]]
+        double = np.minimum(1.0, np.where(level > 0, np.exp2(level - 1.0), 0) / np.maximum(before, 1.0)) * (before > 0)
+        tokens, seen, logs, scores = (np.bincount(row, value, len(ids)) for value in (
+            np.ones(len(words)), counts > 0, np.log10(counts + 1),
+            np.log10(weight * double + (1 - weight) * (counts + 1) / whole)))
+        return pa.RecordBatch.from_arrays(
+            [ids, pa.array(tokens.astype(np.int64)), pa.array(seen.astype(np.int64)),
+             pa.array(np.full(len(tokens), total, np.int64)), pa.array(logs - tokens * np.log10(whole)), pa.array(scores)],
+            names=names)
+
+    def score_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher = RangeHasher()
+        for batch in batches:
+            for ids, own, answers in zip(*batch.columns):
+                yield score(ids.values, own.values, answers.as_py(), hasher)
+
+    names = [key, "n_tokens", "n_known", "train_tokens", "base_score", "score"]
+    requests = runs.select("run", "texts", "training").mapInArrow(
+        ask_all, "run long, pairs boolean, block int, hashes binary, counts binary")
+    answers = stored(requests.groupBy("pairs", "block").applyInPandas(
+        answer_block, "run long, pairs boolean, block int, found binary"), "run-counts")
+    answers = answers.groupBy("run").agg(F.collect_list(F.struct("pairs", "block", "found")).alias("answers"))
+    return runs.join(answers, "run").select("ids", "texts", "answers").mapInArrow(
+        score_all, f"`{key}` {kind}, n_tokens long, n_known long, train_tokens long, base_score double, score double")

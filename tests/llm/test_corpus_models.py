@@ -8,6 +8,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -82,6 +83,17 @@ def test_word_scores_are_exact_whatever_is_broadcast(spark, frequent):
         assert out[i]["score"] <= 0
 
 
+def test_a_block_holds_every_pair_however_many():
+    pair = np.random.default_rng(3).integers(0, 1 << 63, 300_000).astype(np.uint64)
+    ask = pd.DataFrame({"run": [1, 2], "pairs": True, "block": 0, "hashes": [pair[:200_000].tobytes(), pair.tobytes()],
+                        "counts": [np.ones(200_000, np.uint32).tobytes(), np.r_[np.zeros(200_000), np.ones(50_000), np.zeros(50_000)]
+                                   .astype(np.uint32).tobytes()]})
+    out = language_model.answer_block(ask)
+    first, second = (np.frombuffer(x, np.uint8) for x in out["found"])
+    assert (first >= 1).all() and (second[:250_000] >= 1).all()
+    assert (second[250_000:] > 0).mean() < 0.04
+
+
 def test_pairs_raise_the_score_of_unseen_texts(spark):
     rng = random.Random(4)
     after = {f"w{i}": [f"w{rng.randrange(200)}" for _ in range(3)] for i in range(200)}
