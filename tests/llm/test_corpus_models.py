@@ -83,6 +83,15 @@ def test_word_scores_are_exact_whatever_is_broadcast(spark, frequent):
         assert out[i]["score"] <= 0
 
 
+def test_pair_scores_do_not_depend_on_what_is_broadcast(spark):
+    rng = random.Random(6)
+    texts = [" ".join(rng.choices([f"w{i}" for i in range(60)], k=40)) + f" only{i} w1" for i in range(90)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    few, all_ = ({r["doc_id"]: r["score"] for r in language_model.score_documents(
+        docs, F.col("doc_id") % 3 != 0, frequent=frequent).collect()} for frequent in (3, 400_000))
+    assert few == pytest.approx(all_, rel=1e-12)
+
+
 def test_a_block_holds_every_pair_however_many():
     pair = np.random.default_rng(3).integers(0, 1 << 63, 300_000).astype(np.uint64)
     ask = pd.DataFrame({"run": [1, 2], "pairs": True, "block": 0, "hashes": [pair[:200_000].tobytes(), pair.tobytes()],
