@@ -61,6 +61,22 @@ def test_vector_links_match_all_pairs(spark):
     assert all(out[1000 + i]["n_links"] == 0 and out[1000 + i]["component_id"] == 1000 + i for i in range(len(bad)))
 
 
+def test_large_buckets_are_compared_in_blocks(spark, monkeypatch):
+    rng = np.random.default_rng(8)
+    rows = np.r_[rng.standard_normal(32) + rng.standard_normal((300, 32)) * 0.2, rng.standard_normal((100, 32))]
+    docs = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(rows)], "vec_id long, embedding array<double>")
+    whole = sorted(map(tuple, vectors.link_vectors(docs).collect()))
+    monkeypatch.setattr(vectors, "BLOCK", 40)
+    assert sorted(map(tuple, vectors.link_vectors(docs).collect())) == whole
+    assert max(n for _, n, _ in whole) > 200
+
+
+def test_links_of_a_bucket_come_in_bounded_pieces():
+    close = vectors.unit(1 + np.random.default_rng(9).standard_normal((900, 16)) * 0.01)
+    pieces = [len(i) for i, _ in vectors.close_pairs(close, 0.9)]
+    assert sum(pieces) == 900 * 899 // 2 and max(pieces) <= 1 << 16
+
+
 def test_no_vectors(spark):
     assert vectors.link_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
 
