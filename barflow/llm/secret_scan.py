@@ -56,7 +56,7 @@ def matches(text: Column, pattern: str, group: int, least: int, kind: int) -> Co
 
 
 def labelled_strings(docs: DataFrame, text: str = "text", sample: int = SAMPLE) -> DataFrame:
-    """(``string``, ``secret``): up to ``sample`` strings of either label, the same ones in every run.
+    """(``string``, ``secret``): up to ``sample`` different strings of either label, the same ones in every run.
 
     What the patterns find is labelled as secret, other long tokens as ordinary.
     """
@@ -68,10 +68,10 @@ def labelled_strings(docs: DataFrame, text: str = "text", sample: int = SAMPLE)
     labelled = found.select(F.explode(F.concat(
         F.transform("secret", lambda x: F.struct(x.alias("string"), F.lit(1).alias("secret"))),
         F.transform(F.array_except("token", "secret"), lambda x: F.struct(x.alias("string"), F.lit(0).alias("secret")))
-    )).alias("x")).select("x.string", "x.secret").filter(F.length("string") >= 16)
+    )).alias("x")).select("x.string", "x.secret").filter(F.length("string") >= 16).distinct()
     first, second = (labelled.filter(F.col("secret") == label).orderBy(F.xxhash64("string"), "string").limit(sample)
                      for label in (0, 1))
-    return first.unionByName(second).distinct()
+    return first.unionByName(second)
 
 
 def pair_codes(string: Column) -> Column:
