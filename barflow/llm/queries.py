@@ -11,7 +11,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barflow.llm import bpe, language_model, lines, mixing, quality, secret_scan, sharding, simhash, toxicity, vectors
+from barflow.llm import (bpe, divergence, language_model, lines, mixing, quality, search, secret_scan, sharding, simhash,
+                         token_counts, toxicity, vectors)
+
+#: Tokens that a training window holds.
+WINDOW = 2048
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,3 +95,21 @@ def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links at cosine 0.9 or more between all embeddings, and their groups."""
     linked = vectors.link_vectors(spark.read.parquet(f"{data_dir}/embeddings.parquet"))
     return linked.select("vec_id", "n_links", "component_id", (F.col("vec_id") == F.col("component_id")).alias("kept"))
+
+
+def search_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents that resemble each benchmark item most in their words."""
+    return search.best_documents(documents(spark, data_dir), spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+
+
+def audit_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each source's words are from the other sources and from the language as a whole."""
+    return divergence.diverging_sources(documents(spark, data_dir))
+
+
+def count_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Token count of every document and whether it exceeds a training window."""
+    spec = token_counts.read_tokenizer(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    total = token_counts.total_tokens(F.col("counts"))
+    return token_counts.prefix_counts(documents(spark, data_dir), spec).select(
+        "doc_id", "n_bytes", total.alias("n_tokens"), (total > WINDOW).alias("over_limit"))
