@@ -129,7 +129,8 @@ def fit_lasso(rows: DataFrame, key: str = "contract_id", time: str = "date", val
     Minimises ``RSS/(2n) + penalty*sum(|beta|)`` over regressors standardised
     by their population deviation, with a free intercept.  ``coef`` holds the
     raw-scale slopes in regressor order (trend, weekday, month contrasts).
-    Series with fewer than ``min_rows`` rows get status 'failed'.
+    Series with fewer than ``min_rows`` rows, and fits that don't converge, get
+    status 'failed'.
     """
     cells = lasso_cells(rows, key, time, value)
     key_field = cells.schema[key]
@@ -143,21 +144,23 @@ def fit_lasso(rows: DataFrame, key: str = "contract_id", time: str = "date", val
         k = pdf[key].iloc[0]
         if n < min_rows:
             return pd.DataFrame([(k, n, None, None, None, "failed")], columns=[f.name for f in schema.fields])
-        b0, slopes, beta, _ = lasso_from_moments(n, mean_y, means, cov, cov_xy, penalty, var_y=var_y)
-        return pd.DataFrame([(k, n, float(b0), [float(v) for v in slopes], [float(v) for v in beta], "ok")],
+        b0, slopes, beta, converged = lasso_from_moments(n, mean_y, means, cov, cov_xy, penalty, var_y=var_y)
+        return pd.DataFrame([(k, n, float(b0), [float(v) for v in slopes], [float(v) for v in beta],
+                              "ok" if converged else "failed")],
                             columns=[f.name for f in schema.fields])
 
     ship_package(rows.sparkSession)
     return cells.groupBy(key).applyInPandas(solve, schema)
 
 
-def predict_lasso(rows: DataFrame, coefs: DataFrame, key: str = "contract_id", time: str = "date",
-                  name: str = "prediction") -> DataFrame:
-    """Add the fitted lasso's value at each row's date."""
+def predict_lasso(rows: DataFrame, coefs: DataFrame, key: str | list[str] = "contract_id", time: str = "date",
+                  name: str = "prediction", keep: tuple[str, ...] = ()) -> DataFrame:
+    """Add the fitted lasso's value at each row's date, and the columns ``keep`` of its fit."""
     x = with_design(rows, time)
-    joined = x.join(coefs.where(F.col("status") == "ok").select(key, "intercept", "coef"), key)
+    keys = [key] if isinstance(key, str) else key
+    joined = x.join(coefs.where(F.col("status") == "ok").select(*keys, "intercept", "coef", *keep), keys)
     dot = F.aggregate(F.zip_with("coef", "_x", lambda a, b: a * b), F.lit(0.0), lambda acc, v: acc + v)
-    return joined.select(*rows.columns, (F.col("intercept") + dot).alias(name))
+    return joined.select(*rows.columns, *keep, (F.col("intercept") + dot).alias(name))
 
 
 def calibrate(split_rows: DataFrame, coefs: DataFrame, model_id: int, key: str = "contract_id",

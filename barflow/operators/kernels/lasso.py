@@ -35,8 +35,23 @@ def duality_gap(g, r, b, penalty, var_y):
     return float(0.5 * e2 + penalty * np.abs(b).sum() - s * c + 0.5 * s * s * e2)
 
 
+def solve_on_support(g, r, b, penalty):
+    """The exact minimiser, if its nonzero coefficients and signs are those of ``b``; else None."""
+    on = np.flatnonzero(b)
+    exact = np.zeros(len(b))
+    if len(on):
+        try:
+            exact[on] = np.linalg.solve(g[np.ix_(on, on)], r[on] - penalty * np.sign(b[on]))
+        except np.linalg.LinAlgError:
+            return None
+    same = (np.sign(exact) == np.sign(b)).all()
+    return exact if same and kkt_violation(g, r, exact, penalty) < 1e-10 else None
+
+
 def _coordinate_descent(g, r, b, penalty, sweeps, tol, var_y=None, gap_tol=0.0):
     for sweep in range(sweeps):
+        if sweep % 5 == 4 and (exact := solve_on_support(g, r, b, penalty)) is not None:
+            return exact, True
         biggest = 0.0
         for j in range(len(b)):
             rho = r[j] - g[j] @ b + g[j, j] * b[j]
@@ -72,14 +87,16 @@ def _fista(g, r, b, penalty, iterations, tol, var_y=None, gap_tol=0.0):
 
 def lasso_from_moments(n: int, mean_y: float, means: np.ndarray, cov: np.ndarray, cov_xy: np.ndarray,
                        penalty: float, tol: float = 1e-12, max_sweeps: int = 500, max_fista: int = 300000,
-                       var_y: float | None = None, rel_gap: float = 1e-10):
+                       var_y: float | None = None, rel_gap: float = 1e-10, start: np.ndarray | None = None):
     """Minimise ``RSS/(2n) + penalty*sum(|beta|)`` on standardised regressors.
 
     Inputs are the training row count, the mean of ``y``, the regressor
     means, their population covariance matrix and their population
     covariances with ``y``.  Regressors are standardised by population
     deviation; one with zero deviation gets coefficient 0.  Coordinate
-    descent runs first; if it has not converged (nearly collinear
+    descent runs first, from the standardised coefficients ``start`` if given,
+    and ends with an exact solution once it has found the nonzero coefficients
+    and their signs; if it has not converged (nearly collinear
     regressors make it zig-zag), accelerated proximal gradient with restarts
     finishes until the optimality conditions hold to ``1e-10``, followed by
     a final coordinate pass.  Given the response variance ``var_y``, both
@@ -99,7 +116,8 @@ def lasso_from_moments(n: int, mean_y: float, means: np.ndarray, cov: np.ndarray
         g = cov[np.ix_(idx, idx)] / np.outer(s, s)
         r = cov_xy[idx] / s
         gap_tol = rel_gap * var_y if var_y is not None else 0.0
-        b, converged = _coordinate_descent(g, r, np.zeros(len(idx)), penalty, max_sweeps, tol, var_y, gap_tol)
+        b = np.zeros(len(idx)) if start is None else start[idx].copy()
+        b, converged = _coordinate_descent(g, r, b, penalty, max_sweeps, tol, var_y, gap_tol)
         if not converged:
             b = _fista(g, r, b, penalty, max_fista, 1e-10, var_y, gap_tol)
             converged = (kkt_violation(g, r, b, penalty) < 1e-8 or

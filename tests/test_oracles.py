@@ -2,7 +2,7 @@
 
 import pytest
 
-from barflow.plans import bars, diagnostics, indicators, markets, standins, trades
+from barflow.plans import bars, diagnostics, futures, indicators, markets, standins, trades
 from barflow.plans.sql import statement
 from compare import compare, duck
 
@@ -43,6 +43,10 @@ CASES = [
     (trades.daily_bars_from_trades, "daily_trade_bars"),
     (trades.minute_bars_from_trades, "minute_trade_bars"),
     (trades.hourly_volume_profile, "hourly_trade_volume"),
+    (trades.off_market_trades, "off_market_trades"),
+    (futures.front_month_series, "front_month_closes"),
+    (futures.futures_performance_comparison, "futures_performance"),
+    (futures.crossover_trading_backtest, "crossover_trades"),
     (trades.trade_vendor_bar_reconciliation, "trade_vendor_reconciliation"),
     (markets.unpivot_commodity_prices, "long_commodity_prices"),
     (markets.commodity_correlation_matrix, "commodity_pair_correlations"),
