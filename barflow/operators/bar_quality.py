@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barflow.sources.feeds import VALUE_COLUMNS
@@ -81,3 +81,20 @@ def weekdays_between(start, end):
         return weeks * 5 + F.least(rest, F.lit(5))
 
     return upto(e) - upto(s - 1)
+
+
+def bar_versions(kept: DataFrame) -> DataFrame:
+    """Each contract and date's successive values, with the time from and until which they held.
+
+    A file gives one bar per date, from its largest line number.  Of files
+    delivered at the same time the one with the largest id counts.  Deliveries
+    that repeat the values before them continue a version; values that return
+    after a change are a new one.
+    """
+    day = ["contract_id", "date"]
+    values = F.struct(*VALUE_COLUMNS)
+    last = kept.groupBy(*day, "delivered_at").agg(F.max(F.struct("file_id", "line_no", values.alias("bar"))).alias("w"))
+    order = Window.partitionBy(*day).orderBy("delivered_at")
+    changed = last.withColumn("before", F.lag("w.bar").over(order)).where(~F.col("before").eqNullSafe(F.col("w.bar")))
+    return changed.select(*day, F.col("delivered_at").alias("valid_from"), F.lead("delivered_at").over(order).alias("valid_to"),
+                          F.col("w.file_id").alias("file_id"), "w.bar.*")

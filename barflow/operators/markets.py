@@ -3,12 +3,16 @@ balances and macro indicators."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from itertools import combinations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barflow.functions.numbers import strip
+from barflow.session import ship_package
 
 # Price columns of the compiled commodity sheet, in sheet order.
 COMMODITIES = ["raw_sugar", "white_sugar", "ethanol", "corn", "soybean", "wheat", "coffee", "cotton", "brent",
@@ -130,10 +134,15 @@ def macro_growth(macro: DataFrame) -> DataFrame:
                          growth("population").alias("population_growth"))
 
 
+def monthly_price_rows(monthly: DataFrame) -> DataFrame:
+    """Long rows (price_date, commodity, price) of the monthly averages, one per distinct non-null price."""
+    return monthly.where(F.col("price").isNotNull()).select(F.col("month").alias("price_date"), "commodity", "price").distinct()
+
+
 def annual_price_drivers(long_prices: DataFrame, world: DataFrame, growth: DataFrame) -> DataFrame:
     """One row per year: mean raw sugar price and its candidate drivers.
 
-    Prices are yearly means of the daily sheet; supply terms come from the
+    Prices are yearly means of the rows given; supply terms come from the
     world balance of the same market year; growth rates are averaged over
     countries (GDP is in local currencies, so levels are not summed).
     """
@@ -156,7 +165,8 @@ def price_driver_regression(drivers: DataFrame, features=PRICE_DRIVERS) -> DataF
     Uses ``pyspark.ml`` linear regression (normal-equation solver, so the
     fit is distributed over the rows) on years where every term is known.
     Returns one row per term with its coefficient and standard error, plus
-    the fit's R-squared and row count.
+    the fit's R-squared and row count.  With too few years for a fit these are
+    null beside the count.
     """
     from pyspark.ml.feature import VectorAssembler
     from pyspark.ml.regression import LinearRegression
@@ -166,7 +176,7 @@ def price_driver_regression(drivers: DataFrame, features=PRICE_DRIVERS) -> DataF
     schema = "term string, coefficient double, std_error double, r2 double, n_years bigint"
     n = complete.count()
     if n <= len(features) + 1:
-        return spark.createDataFrame([], schema)
+        return spark.createDataFrame([(term, None, None, None, n) for term in [*features, "intercept"]], schema)
     assembled = VectorAssembler(inputCols=list(features), outputCol="features").transform(complete)
     model = LinearRegression(featuresCol="features", labelCol="sugar_price", solver="normal").fit(assembled)
     summary = model.summary
@@ -174,3 +184,53 @@ def price_driver_regression(drivers: DataFrame, features=PRICE_DRIVERS) -> DataF
     rows = [(f, float(c), float(e), float(summary.r2), n) for f, c, e in zip(features, model.coefficients, errors)]
     rows.append(("intercept", float(model.intercept), float(errors[-1]), float(summary.r2), n))
     return spark.createDataFrame(rows, schema)
+
+
+def best_subsets(years: pd.DataFrame, features: Sequence[str], price: str, at: dict[str, float]) -> pd.DataFrame:
+    """Least squares of ``price`` on every non-empty set of ``features``.
+
+    One moment matrix of the standardised columns serves all fits.  The error
+    of a year left out follows from its residual and its leverage, so no fit is
+    repeated: ``e / (1 - h)``, which exists unless the year alone fixes a term.
+    """
+    x, y = years[list(features)].to_numpy("float64"), years[price].to_numpy("float64")
+    n, out = len(y), []
+    if n:
+        entered = np.array([at.get(f, last) for f, last in zip(features, x[-1])])
+        centre, spread = x.mean(0), x.std(0)
+        spread[spread <= 1e-12 * np.abs(centre)] = np.inf  # a constant driver can't be told from the intercept
+        x, entered = np.c_[np.ones(n), (x - centre) / spread], np.r_[1.0, (entered - centre) / spread]
+        moments, towards = x.T @ x, x.T @ y
+    for size in range(1, len(features) + 1):
+        for chosen in combinations(range(len(features)), size):
+            loo = predicted = None
+            on = [0, *(i + 1 for i in chosen)]
+            if n > size and np.linalg.matrix_rank(own := moments[np.ix_(on, on)], hermitian=True, tol=1e-10 * n) == size + 1:
+                inverse = np.linalg.inv(own)
+                fit = inverse @ towards[on]
+                predicted = float(entered[on] @ fit)
+                left = 1 - np.einsum("ij,jk,ik->i", x[:, on], inverse, x[:, on])
+                if (left > 1e-9).all():
+                    loo = float(np.sqrt(np.mean(((y - x[:, on] @ fit) / left) ** 2)))
+            out.append(("+".join(sorted(features[i] for i in chosen)), n, loo, predicted))
+    out.sort(key=lambda r: (r[2] is None, r[2] or 0.0, r[0].encode()))
+    return pd.DataFrame([(d, n, loo, rank + 1, p) for rank, (d, n, loo, p) in enumerate(out)],
+                        columns=["drivers", "n_years", "loo_rmse", "price_rank", "predicted_price"])
+
+
+def price_driver_models(drivers: DataFrame, at: dict[str, float] | None = None, features=PRICE_DRIVERS) -> DataFrame:
+    """Every combination of price drivers, ranked by its error on years left out, with a forecast.
+
+    ``at`` holds the driver values to forecast for; drivers that it lacks take
+    those of the latest complete year.  The yearly rows fit in one task: there is
+    one for each year.
+    """
+    def run(own: pd.DataFrame) -> pd.DataFrame:
+        return best_subsets(own.drop(columns="all").dropna().sort_values("year"), features, "sugar_price", at or {})
+
+    rows = drivers.select("year", "sugar_price", *features)
+    none = drivers.sparkSession.range(1).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in rows.schema.fields])
+    ship_package(drivers.sparkSession)
+    # The empty row keeps the group where no year is known.
+    return rows.unionByName(none).withColumn("all", F.lit(1)).groupBy("all").applyInPandas(
+        run, "drivers string, n_years long, loo_rmse double, price_rank int, predicted_price double")

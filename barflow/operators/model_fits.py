@@ -72,7 +72,7 @@ def fit_models(split_rows: DataFrame, key: str = "contract_id", time: str = "dat
         for model_id, name in models.items():
             done = len(out)
             try:
-                if n_train < 10:
+                if n_train < 2:  # as for the lasso: one row tells nothing about changes
                     raise ValueError("too few training rows")
                 fit = _fitter(name)(y[train], dates[train])
                 params = {p: [float(v) for v in vals] for p, vals in fit.params.items()}

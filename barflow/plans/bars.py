@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from barflow.operators import bar_quality
+from barflow.operators.series import for_symbols
 from barflow.sources import feeds
 from barflow.session import job_folder
 from barflow.sources.tables import read_table, spread
@@ -51,9 +52,22 @@ def quarantine_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest(spark, data_dir)[1]
 
 
-def clean_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One clean bar per contract and day; later deliveries restate earlier ones."""
-    return feeds.latest_bars(feeds.kept_lines(classified_lines(spark, data_dir)))
+def clean_bars(spark: SparkSession, data_dir: str, *symbols: str) -> DataFrame:
+    """One clean bar per contract and day; later deliveries restate earlier ones.
+
+    With ``symbols`` only the lines of those series are parsed.
+    """
+    if not symbols:
+        return feeds.latest_bars(feeds.kept_lines(classified_lines(spark, data_dir)))
+    contracts = for_symbols(read_table(spark, data_dir, "contracts"), *symbols)
+    files = read_table(spark, data_dir, "bar_files").join(contracts, "contract_id", "left_semi")
+    lines = read_table(spark, data_dir, "bar_lines").join(files, "file_id", "left_semi")
+    return feeds.latest_bars(feeds.kept_lines(feeds.parse_feeds(files, lines, contracts)))
+
+
+def bar_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version that each daily bar has had, and from when until when it held."""
+    return bar_quality.bar_versions(feeds.kept_lines(classified_lines(spark, data_dir)))
 
 
 def upsert_bars_by_delivery(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -98,10 +98,10 @@ def _lasso_model_rows(split: DataFrame, coefs: DataFrame) -> DataFrame:
         "status", "n_train", "train_end", params.cast("map<string,array<double>>").alias("params"))
 
 
-def _records(split: DataFrame, models=None, refit: bool = True) -> DataFrame:
+def _records(split: DataFrame, models=None, refit: bool = True, horizon: int = HORIZON_DAYS) -> DataFrame:
     from barflow.operators import model_fits
 
-    return model_fits.fit_models(split, models=models or model_fits.GROUPED_MODELS, horizon=HORIZON_DAYS,
+    return model_fits.fit_models(split, models=models or model_fits.GROUPED_MODELS, horizon=horizon,
                                  refit=refit)
 
 
@@ -166,21 +166,50 @@ def model_accuracy_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
                                       "rsq", "mae_rank")
 
 
-def forecast_workflow(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole forecast tab for every contract in one stack: actual closes,
-    banded holdout predictions of the four models and their banded 30-day
-    forecasts after refitting on all rows."""
+def report(split: DataFrame, horizon: int = HORIZON_DAYS) -> DataFrame:
+    """Test predictions and forecasts of the four models, with bands, error and rank.
+
+    Models are fitted on training rows to predict the test rows and refitted on
+    all rows for the ``horizon`` calendar days after them.  Bands come from each
+    model's own test residuals.  Every model has a row for every date; a model
+    that failed has nulls there.
+    """
     from barflow.operators import model_fits
 
-    split = time_split(spark, data_dir)
-    records = materialize(_records(split, refit=True), "forecast_workflow")
-    calib = _all_calibration(split, records)
-    bands = fc.prediction_bands(calib, LEVEL)
-    full = _lasso(split.select("contract_id", "date", "close"))
-    future = fc.future_frame(split, "contract_id", "date", HORIZON_DAYS).select("contract_id", "date")
-    lasso_future = fc.predict_lasso(future, full).withColumn("model_id", F.lit(fc.LASSO_MODEL_ID))
-    grouped_future = model_fits.forecast_rows(records)
-    return (fc.actual_rows(split)
-            .unionByName(fc.banded(calib, bands, "prediction"))
-            .unionByName(fc.banded(grouped_future.unionByName(lasso_future.select(*grouped_future.columns)),
-                                   bands, "forecast")))
+    records = materialize(_records(split, horizon=horizon), "model-records")
+    tested = materialize(_all_calibration(split, records), "model-tests")
+    future = fc.future_frame(split, "contract_id", "date", horizon).select("contract_id", "date")
+    lasso = fc.predict_lasso(future, _lasso(split.select("contract_id", "date", "close"))).withColumn(
+        "model_id", F.lit(fc.LASSO_MODEL_ID))
+    columns = ["contract_id", "model_id", "date", "prediction"]
+    values = tested.select(*columns).unionByName(model_fits.forecast_rows(records)).unionByName(lasso.select(*columns))
+
+    trained = split.where(F.col("split") == "train").select("contract_id").distinct()
+    dates = split.where(F.col("split") == "test").select("contract_id", "date", F.lit("test").alias("kind"), F.col("close").alias("actual"))
+    dates = dates.unionByName(future.select("*", F.lit("forecast").alias("kind"), F.lit(None).cast("double").alias("actual")))
+    rows = dates.join(trained, "contract_id", "left_semi").withColumn("model_id", F.explode(F.array(*map(F.lit, fc.MODELS))))
+    errors = fc.rank_by_mae(tested.groupBy("contract_id", "model_id").agg(F.avg(F.abs("residual")).alias("mae")).where("mae is not null"))
+    width = F.col("half_width")
+    return (rows.join(values, ["contract_id", "model_id", "date"], "left").join(errors, ["contract_id", "model_id"], "left")
+            .join(fc.prediction_bands(tested, LEVEL).select("contract_id", "model_id", "half_width"), ["contract_id", "model_id"], "left")
+            .select("contract_id", "model_id", "kind", "date", "actual", F.col("prediction").alias("value"),
+                    (F.col("prediction") - width).alias("conf_lo"), (F.col("prediction") + width).alias("conf_hi"), "mae", "mae_rank"))
+
+
+def forecast_workflow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole forecast tab for every contract in one stack: actual closes, banded
+    holdout predictions of the four models with their rank by error, and their
+    banded 30-day forecasts after refitting on all rows."""
+    split = materialize(time_split(spark, data_dir), "forecast-split")
+    kind = F.when(F.col("kind") == "test", "prediction").otherwise(F.col("kind")).alias("kind")
+    models = report(split).select("contract_id", kind, "model_id", "date", "value", "conf_lo", "conf_hi", "mae", "mae_rank")
+    return fc.actual_rows(split).unionByName(models, allowMissingColumns=True)
+
+
+def symbol_forecast_report(spark: SparkSession, data_dir: str, symbol: str = "W", start: str = FORECAST_START,
+                           end: str = FORECAST_END, prop: float = TRAIN_SHARE, horizon: int = HORIZON_DAYS) -> DataFrame:
+    """The forecast tab for one symbol, date range (both ends excluded), training share and horizon."""
+    closes = clean_bars(spark, data_dir, symbol).select("contract_id", "date", "close")
+    split = materialize(fc.time_split(closes, start=start, end=end, prop=prop), "forecast-split")
+    return report(split, horizon).select("contract_id", F.lit(symbol).alias("symbol"), "model_id", "kind", "date", "actual", "value",
+                                         "conf_lo", "conf_hi", "mae", "mae_rank")

@@ -47,10 +47,18 @@ def macro_growth_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return mk.macro_growth(read_table(spark, data_dir, "macro_indicators"))
 
 
+def yearly_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sugar price and its drivers per year, prices from the monthly averages with their longer history."""
+    return mk.annual_price_drivers(mk.monthly_price_rows(read_table(spark, data_dir, "monthly_prices")),
+                                   supply_balance_world_by_year(spark, data_dir), macro_growth_rates(spark, data_dir))
+
+
 def sugar_price_macro_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Annual raw sugar price explained by supply surplus, stock-to-use, energy
     prices, USD/BRL and GDP and population growth."""
-    drivers = mk.annual_price_drivers(unpivot_commodity_prices(spark, data_dir),
-                                      supply_balance_world_by_year(spark, data_dir),
-                                      macro_growth_rates(spark, data_dir))
-    return mk.price_driver_regression(drivers)
+    return mk.price_driver_regression(yearly_drivers(spark, data_dir))
+
+
+def sugar_price_driver_forecast(spark: SparkSession, data_dir: str, at: dict[str, float] | None = None) -> DataFrame:
+    """All combinations of the price drivers by out-of-sample error, with the price forecast for ``at``."""
+    return mk.price_driver_models(yearly_drivers(spark, data_dir), at)

@@ -13,6 +13,7 @@ CASES = [
     (bars.upsert_bars_by_delivery, "clean_bars"),
     (bars.bar_integrity_report, "bar_rule_violations"),
     (bars.bar_delivery_conflicts, "delivery_conflicts"),
+    (bars.bar_version_history, "bar_versions"),
     (bars.bar_coverage_summary, "bar_coverage"),
     (indicators.candles, "candle_parts"),
     (indicators.sma_20_50, "sma_20_50"),
