@@ -6,6 +6,8 @@ All rules are Spark expressions over whole texts.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,9 +15,9 @@ from barflow.llm.text import SPACES, words
 
 #: Characters of markup and decoration rather than prose.
 SYMBOLS = "#*$%&|<>"
-#: Phrases of notices, sign-up boxes and script warnings.
-BOILERPLATE = (r"(?i)licensed under|all rights reserved|copyright \d|©|privacy policy|terms of (use|service)"
-               r"|cookie policy|enable javascript|lorem ipsum|subscribe to|sign up for|click here")
+#: Phrases of notices, sign-up boxes and script warnings, in lower case.
+BOILERPLATE = ("licensed under", "all rights reserved", "©", "privacy policy", "terms of use", "terms of service",
+               "cookie policy", "enable javascript", "lorem ipsum", "subscribe to", "sign up for", "click here")
 #: Marks that separate the entries of menus and breadcrumbs.
 SEPARATORS = "|»•"
 
@@ -25,14 +27,19 @@ def let(value: Column, body) -> Column:
     return F.get(F.transform(F.array(value), body), F.lit(0))
 
 
+def without(text: Column, characters: str) -> Column:
+    """``text`` without ``characters``, taken out one after the other: several times faster than ``translate``."""
+    return reduce(lambda left, c: F.replace(left, F.lit(c), F.lit("")), characters, text)
+
+
 def letters(text: Column) -> Column:
     """Code points of ``text`` outside white space."""
-    return F.length(F.translate(text, SPACES, ""))
+    return F.length(without(text, SPACES))
 
 
 def occurrences(text: Column, characters: str) -> Column:
     """How many code points of ``text`` are one of ``characters``."""
-    return F.length(text) - F.length(F.translate(text, characters, ""))
+    return F.length(text) - F.length(without(text, characters))
 
 
 def repeated_words(word: Column) -> Column:
@@ -52,6 +59,15 @@ def repeated_words(word: Column) -> Column:
     return F.when(F.size(word) < 3, F.lit(0)).otherwise(let(word, count))
 
 
+def is_notice(line: Column) -> Column:
+    """Whether a line holds one of the known phrases or a copyright year, in any case."""
+    def found(low: Column) -> Column:
+        year = low.contains("copyright ") & low.rlike(r"copyright \d")
+        return reduce(Column.__or__, [low.contains(phrase) for phrase in BOILERPLATE], year)
+
+    return let(F.lower(line), found)
+
+
 def line_passes(line: Column) -> Column:
     """Whether a line reads as prose.
 
@@ -60,8 +76,10 @@ def line_passes(line: Column) -> Column:
     Boilerplate: none of the known phrases.
     """
     n = occurrences(F.btrim(line, F.lit(SPACES)), SPACES) + 1
-    return (line.rlike("[.!?…。]") & (2 * occurrences(line, SYMBOLS) < n) & (4 * occurrences(line, SEPARATORS) < n)
-            & ~line.rlike(BOILERPLATE))
+    symbols, separators = occurrences(line, SYMBOLS), occurrences(line, SEPARATORS)
+    # A line has a word, so words are only counted where there is something to hold against them.
+    return (line.rlike("[.!?…。]") & ((symbols == 0) | (2 * symbols < n)) & ((separators == 0) | (4 * separators < n))
+            & ~is_notice(line))
 
 
 def clean_lines(docs: DataFrame, text: str = "text", most_lost: float = 0.5) -> DataFrame:
