@@ -172,6 +172,13 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
 
 
 def keep_one_of_each(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """One document of each group of near duplicates: the one whose key names the group."""
-    kept = near_duplicates(docs, key, text).filter(F.col(key) == F.col("component_id")).select(key).distinct()
-    return docs.join(kept, key, "left_semi").dropDuplicates([key])
+    """One row of each group of near duplicates: the one with the smallest key, then the smallest hash of its text.
+
+    Rows without a key come after those with one.  Rows that share a key or have
+    none are told apart by their texts, so a text that resembles no other always
+    stays.  Input columns named ``__row`` are replaced.
+    """
+    row = F.struct(F.col(key).isNull().alias("unnamed"), F.col(key).alias("key"), F.xxhash64(text).alias("text"))
+    marked = docs.withColumn("__row", row)
+    kept = near_duplicates(marked, "__row", text).filter(F.col("__row") == F.col("component_id")).select("__row").distinct()
+    return marked.join(kept, "__row", "left_semi").dropDuplicates(["__row"]).drop("__row")
