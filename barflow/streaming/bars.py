@@ -17,6 +17,8 @@ replayed batch rewrites its own folder only.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -84,18 +86,28 @@ def process_batch(spark: SparkSession, store: BarStore, contracts: DataFrame, ba
 
 
 def start(spark: SparkSession, delivered_lines: DataFrame, contracts: DataFrame, store_root: str,
-          trigger: dict | None = None, batch_partitions: int | None = None) -> StreamingQuery:
+          trigger: dict | None = None, batch_partitions: int | None = None,
+          on_stored: Callable[[int], None] | None = None) -> StreamingQuery:
     """Start merging a stream of delivered lines into the bar and average tables.
 
     ``batch_partitions`` sets the shuffle partitions of each micro-batch's
-    jobs (default: the session's).
+    jobs (default: the session's).  ``on_stored`` is called with the number of
+    every batch whose bars and averages are stored, before Spark records it as
+    done, for example to announce them.  If it raises, the stream stops, and the
+    next start repeats the batch.
     """
     from barflow.streaming.trades import _start_with_partitions
 
     store = BarStore(store_root)
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        process_batch(batch.sparkSession, store, contracts, batch, batch_id)
+        if on_stored is not None:
+            on_stored(batch_id)
+
     writer = (delivered_lines.select(*LINE_COLUMNS).writeStream
               .option("checkpointLocation", store.checkpoint)
-              .foreachBatch(lambda df, batch_id: process_batch(df.sparkSession, store, contracts, df, batch_id)))
+              .foreachBatch(run))
     writer = writer.trigger(**(trigger or {"availableNow": True}))
     return _start_with_partitions(spark, writer, batch_partitions)
 
@@ -106,7 +118,10 @@ def read_bars(spark: SparkSession, store_root: str) -> DataFrame:
     return w.select("contract_id", "symbol", "date", *feeds.VALUE_COLUMNS, "file_id")
 
 
-def read_sma(spark: SparkSession, store_root: str) -> DataFrame:
-    """The current moving averages."""
-    s = cl.current(cl.read_changes(spark, BarStore(store_root).sma, schema=SMA_LOG), ["contract_id", "date"])
+def read_sma(spark: SparkSession, store_root: str, upto: int | None = None) -> DataFrame:
+    """The current moving averages, or with ``upto`` those that stood after that batch."""
+    changes = cl.read_changes(spark, BarStore(store_root).sma, schema=SMA_LOG)
+    if upto is not None:
+        changes = changes.where(F.col(cl.BATCH) <= upto)
+    s = cl.current(changes, ["contract_id", "date"])
     return s.select("contract_id", "date", "close", "sma_20", "sma_50")
