@@ -27,15 +27,11 @@ def feed_header_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Parse every delivered file; return (canonical bars, quarantine).
 
-    With ``out_dir`` (by default a fresh folder under the session's
-    ``spark.checkpoint.dir``, when it names one) both tables are written in
-    one pass over the raw lines and read back from storage; otherwise they
-    are returned unwritten.
+    Both tables are written in one pass over the raw lines, to ``out_dir`` or
+    the job's next folder, and read back from storage.
     """
     classified = classified_lines(spark, data_dir)
     out_dir = out_dir or job_folder(spark, "ingest")
-    if out_dir is None:
-        return feeds.ingested_bars(classified), feeds.quarantined_lines(classified)
     feeds.write_ingest(classified, out_dir)
     return feeds.read_ingested(spark, out_dir)
 

@@ -81,8 +81,6 @@ def refit_forecast_lasso(spark: SparkSession, data_dir: str, horizon: int = HORI
     pred = fc.predict_lasso(future, full).withColumn("model_id", F.lit(fc.LASSO_MODEL_ID))
     stack = fc.actual_rows(split).unionByName(fc.banded(pred, bands, "forecast"))
     out_dir = job_folder(spark, "refit_forecast_lasso")
-    if out_dir is None:
-        return stack
     fc.write_forecast(stack, out_dir)
     return spark.read.parquet(out_dir).select(*stack.columns)
 

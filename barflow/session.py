@@ -5,9 +5,11 @@ from __future__ import annotations
 import os
 import sys
 import tempfile
+import uuid
 import zipfile
+from datetime import datetime, timezone
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -72,26 +74,31 @@ def ship_package(spark: SparkSession) -> None:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    Stores, stream checkpoints and lineage cuts live below it, so they survive
-    the loss of any executor.
+    Tables, stores and stream checkpoints live below it, so they survive the
+    loss of any executor.  Only where it is unset, on a single machine, the
+    context gets a temporary checkpoint folder, which is used instead.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    path = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not path:
-        path = spark.sparkContext.getCheckpointDir() if hasattr(spark.sparkContext, "getCheckpointDir") else None
-    if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="barflow-"))
+        path = context.getCheckpointDir()
     return path.rstrip("/")
 
 
-def job_folder(spark: SparkSession, name: str) -> str | None:
-    """A fresh folder for one run of job ``name`` under the shared
-    ``spark.checkpoint.dir``, or None when the session names no such folder."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        return None
-    import uuid
+def job_folder(spark: SparkSession, name: str) -> str:
+    """A fresh folder for one run of job ``name``, after those of its earlier runs;
+    :func:`latest_table` finds the newest run that has finished."""
+    started = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S.%f")
+    return f"{checkpoint_root(spark)}/barflow-jobs/{name}/{started}-{uuid.uuid4().hex[:8]}"
+
 
-    return f"{root.rstrip('/')}/barflow-jobs/{name}/{uuid.uuid4().hex}"
+def latest_table(spark: SparkSession, name: str) -> DataFrame | None:
+    """The table that the newest finished run of job ``name`` has written; None if there is none."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{checkpoint_root(spark)}/barflow-jobs/{name}/*/_SUCCESS")
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    runs = sorted(str(f.getPath().getParent()) for f in found or [])
+    return spark.read.parquet(runs[-1]) if runs else None
 
 
 def spread_groups(df, keys):
@@ -109,16 +116,12 @@ def spread_groups(df, keys):
     return df.repartition(max(int(n), 1), *keys)
 
 
-def materialize(df, name: str):
-    """Compute ``df`` once for several consumers.
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Compute ``df`` once for several consumers: written to :func:`job_folder` and read back.
 
-    With a shared ``spark.checkpoint.dir`` the result is written there and
-    read back, which also cuts the lineage (a lost executor does not send
-    the work back to the start); otherwise it is persisted in memory and on
-    local disk.
+    This also cuts the lineage, so a lost executor does not send the work back
+    to the start.
     """
     folder = job_folder(df.sparkSession, name)
-    if folder is None:
-        return df.persist()
-    df.write.mode("overwrite").parquet(folder)
-    return df.sparkSession.read.parquet(folder)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
