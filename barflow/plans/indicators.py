@@ -103,15 +103,15 @@ CHARTS = ("candlestick", "sma", "ema", "dema", "evwma", "bollinger")
 
 
 def technical_analysis_view(spark: SparkSession, data_dir: str, start: str = VIEW_START, end: str = VIEW_END,
-                            chart: str = "candlestick") -> DataFrame:
-    """Candles plus one chosen indicator over a date range, every contract at once.
+                            chart: str = "candlestick", symbols: tuple[str, ...] = ()) -> DataFrame:
+    """Candles plus one chosen indicator over a date range, for every contract or those of ``symbols``.
 
     Indicators use only the rows in range, so their warm-up falls inside it.
     The four average charts are then zoomed to the last 168 days.
     """
     if chart not in CHARTS:
         raise ValueError(f"chart must be one of {CHARTS}")
-    b = series.date_range(clean_bars(spark, data_dir), start, end).select(
+    b = series.date_range(clean_bars(spark, data_dir, *symbols), start, end).select(
         "contract_id", "symbol", "date", "open", "high", "low", "close", "volume")
     b = b.withColumn("direction", ind.direction())
     null = F.lit(None).cast("double")

@@ -54,3 +54,13 @@ def test_calendar_features_example(spark):
     a, b = rows[dt.date(2021, 1, 1)], rows[dt.date(2021, 12, 31)]
     assert (a["epoch_day"], a["week"], a["weekday"], a["weekday_label"], a["month_label"]) == (18628, 1, 6, "Fri", "Jan")
     assert b["week"] == 53 and b["log_close"] is None
+
+
+def test_views_of_one_symbol_equal_their_part_of_all(spark, sf0001):
+    from barflow.plans import diagnostics, indicators
+
+    for view in (diagnostics.explore_symbol_views, indicators.technical_analysis_view):
+        own = view(spark, sf0001, symbols=("SB",)).collect()
+        contracts = {r["contract_id"] for r in own}
+        same = [r for r in view(spark, sf0001).collect() if r["contract_id"] in contracts]
+        assert own and sorted(map(str, own)) == sorted(map(str, same))
