@@ -11,6 +11,7 @@ a text at its matches: the lengths of pieces and matches add up to them.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from math import log
 
 from pyspark.sql import Column, DataFrame
@@ -30,29 +31,76 @@ TOKEN = rf"(?<![{CHARACTERS}])[{CHARACTERS}]{{16,}}"
 SAMPLE = 20_000
 #: Natural log of the odds at which a token counts as a secret.
 ODDS = 10.0
+#: Matches that are placed, or compared with a token, together.
+BLOCK = 512
 SPAN = "array<struct<start:int,end:int,kind:int,value:string>>"
 
 
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` worked out once, however often ``use`` names it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def blocks(items: Column) -> Column:
+    """The array ``items`` cut into arrays of ``BLOCK``; the last may be shorter or empty."""
+    return F.transform(F.sequence(F.lit(0), F.floor(F.size(items) / BLOCK).cast("int")),
+                       lambda i: F.slice(items, i * BLOCK + 1, BLOCK))
+
+
 def matches(text: Column, pattern: str, group: int, least: int, kind: int) -> Column:
     """Spans of the matches of ``pattern`` whose ``group`` has ``least`` characters or more, from left to right.
 
-    ``value`` is the group.  Texts without a match cost one search.
+    ``value`` is the group.  Texts without a match cost one search.  Spans are
+    placed within blocks first and blocks within the text then, as an array
+    that grows by one match at a time would be copied for each.
     """
-    def spans(found: Column) -> Column:
-        start = F.aggregate(
-            F.arrays_zip(found["piece"].alias("piece"), found["all"].alias("all"), found["value"].alias("value")),
-            F.struct(F.lit(0).alias("at"), F.array().cast(SPAN).alias("spans")),
+    def in_block(found: Column) -> Column:
+        return F.aggregate(
+            found, F.struct(F.lit(0).alias("at"), F.array().cast(SPAN).alias("spans")),
             lambda so, x: F.struct(
                 (so["at"] + F.length(x["piece"]) + F.coalesce(F.length(x["all"]), F.lit(0))).alias("at"),
                 F.when(F.length(x["value"]) >= least, F.concat(so["spans"], F.array(F.struct(
                     (so["at"] + F.length(x["piece"])).alias("start"),
                     (so["at"] + F.length(x["piece"]) + F.length(x["all"])).alias("end"),
                     F.lit(kind).alias("kind"), x["value"].alias("value"))))).otherwise(so["spans"]).alias("spans")))
-        return start["spans"]
 
-    parts = F.struct(F.split(text, pattern, -1).alias("piece"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("all"),
-                     F.regexp_extract_all(text, F.lit(pattern), F.lit(group)).alias("value"))
-    return F.when(text.rlike(pattern), F.get(F.transform(F.array(parts), spans), F.lit(0))).otherwise(F.array().cast(SPAN))
+    def in_text(block: Column) -> Column:
+        return F.aggregate(
+            block, F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPAN}>").alias("spans")),
+            lambda so, x: F.struct(
+                (so["at"] + x["at"]).alias("at"),
+                F.concat(so["spans"], F.array(F.transform(x["spans"], lambda s: F.struct(
+                    (s["start"] + so["at"]).alias("start"), (s["end"] + so["at"]).alias("end"),
+                    s["kind"].alias("kind"), s["value"].alias("value"))))).alias("spans")),
+            lambda so: F.flatten(so["spans"]))
+
+    found = F.arrays_zip(F.split(text, pattern, -1).alias("piece"),
+                         F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("all"),
+                         F.regexp_extract_all(text, F.lit(pattern), F.lit(group)).alias("value"))
+    return F.when(text.rlike(pattern), in_text(bound(found, lambda x: F.transform(blocks(x), in_block)))
+                  ).otherwise(F.array().cast(SPAN))
+
+
+def apart(tokens: Column, known: Column, also: Callable[[Column], Column] = lambda token: F.lit(True)) -> Column:
+    """The ``tokens`` that overlap no ``known`` span and for which ``also`` holds.
+
+    A token is compared with the reach of each block of known spans, and with
+    the spans of those blocks only that it lies in.
+    """
+    reach = F.transform(blocks(known), lambda b: F.struct(
+        F.array_min(F.transform(b, lambda k: k["start"])).alias("start"),
+        F.array_max(F.transform(b, lambda k: k["end"])).alias("end"), b.alias("spans")))
+
+    def overlaps(span: Column, token: Column) -> Column:
+        return (span["start"] < token["end"]) & (span["end"] > token["start"])
+
+    return F.when(F.size(known) == 0, F.filter(tokens, also)).otherwise(bound(reach, lambda r: F.filter(
+        tokens, lambda t: also(t) & ~F.exists(r, lambda b: overlaps(b, t) & F.exists(b["spans"], lambda k: overlaps(k, t))))))
+
+
+def known_spans(text: Column) -> Column:
+    """Spans of all patterns, one kind after another."""
+    return F.concat(*[matches(text, p, g, n, k) for k, (_, p, g, n) in enumerate(PATTERNS)])
 
 
 def labelled_strings(docs: DataFrame, text: str = "text", sample: int = SAMPLE) -> DataFrame:
@@ -76,8 +124,9 @@ def labelled_strings(docs: DataFrame, text: str = "text", sample: int = SAMPLE)
 
 def pair_codes(string: Column) -> Column:
     """A number below 2^14 for each pair of neighbouring characters."""
-    return F.transform(F.sequence(F.lit(1), F.length(string) - 1), lambda i: (
-        F.ascii(F.substr(string, i, F.lit(1))) % 128 * 128 + F.ascii(F.substr(string, i + 1, F.lit(1))) % 128))
+    codes = F.transform(F.split(string, ""), lambda c: F.ascii(c) % 128)
+    return F.zip_with(F.slice(codes, F.lit(1), F.length(string) - 1), F.slice(codes, F.lit(2), F.length(string)),
+                      lambda first, second: first * 128 + second)
 
 
 def train(strings: DataFrame) -> list[float]:
@@ -115,11 +164,9 @@ def scan(docs: DataFrame, ratios: list[float], text: str = "text", odds: float =
     # One foldable array: Spark parses the text once per plan, not per row.
     table = F.split(F.lit(",".join(f"{x:.5f}" for x in ratios)), ",").cast("array<double>")
     whole = F.coalesce(F.col(text), F.lit(""))
-    known = F.concat(*[matches(whole, p, g, n, k) for k, (_, p, g, n) in enumerate(PATTERNS)])
-    scored = docs.drop("secrets").withColumn("__known", known).withColumn("__tokens", matches(whole, TOKEN, 0, 16, 3))
-    found = F.filter("__tokens", lambda t: (
-        F.aggregate(pair_codes(t["value"]), F.lit(0.0), lambda total, p: total + F.get(table, p)) > odds)
-        & ~F.exists("__known", lambda k: (k["start"] < t["end"]) & (k["end"] > t["start"])))
+    scored = docs.drop("secrets").withColumn("__known", known_spans(whole)).withColumn("__tokens", matches(whole, TOKEN, 0, 16, 3))
+    found = apart(F.col("__tokens"), F.col("__known"), lambda t: F.aggregate(
+        pair_codes(t["value"]), F.lit(0.0), lambda total, p: total + F.get(table, p)) > odds)
     return scored.withColumn("secrets", F.sort_array(F.concat("__known", found))).drop("__known", "__tokens")
 
 
