@@ -106,16 +106,15 @@ def known_spans(text: Column) -> Column:
 def labelled_strings(docs: DataFrame, text: str = "text", sample: int = SAMPLE) -> DataFrame:
     """(``string``, ``secret``): up to ``sample`` different strings of either label, the same ones in every run.
 
-    What the patterns find is labelled as secret, other long tokens as ordinary.
+    What the patterns find is labelled as secret, long tokens apart from it as
+    ordinary.  A token that holds a secret is neither.
     """
-    whole = F.coalesce(F.col(text), F.lit(""))
-    secret = F.concat(*[F.regexp_extract_all(whole, F.lit(p), F.lit(g)) for _, p, g, _ in PATTERNS])
-    found = docs.select(F.when(whole.rlike("|".join(f"({p})" for _, p, _, _ in PATTERNS)), secret)
-                        .otherwise(F.array().cast("array<string>")).alias("secret"),
-                        F.regexp_extract_all(whole, F.lit(TOKEN), F.lit(0)).alias("token"))
+    found = docs.select(F.coalesce(F.col(text), F.lit("")).alias("text")).withColumn("known", known_spans(F.col("text")))
+    ordinary = F.when(F.size("known") == 0, F.regexp_extract_all("text", F.lit(TOKEN), F.lit(0))).otherwise(
+        F.transform(apart(matches(F.col("text"), TOKEN, 0, 16, 3), F.col("known")), lambda t: t["value"]))
     labelled = found.select(F.explode(F.concat(
-        F.transform("secret", lambda x: F.struct(x.alias("string"), F.lit(1).alias("secret"))),
-        F.transform(F.array_except("token", "secret"), lambda x: F.struct(x.alias("string"), F.lit(0).alias("secret")))
+        F.transform("known", lambda x: F.struct(x["value"].alias("string"), F.lit(1).alias("secret"))),
+        F.transform(ordinary, lambda x: F.struct(x.alias("string"), F.lit(0).alias("secret")))
     )).alias("x")).select("x.string", "x.secret").filter(F.length("string") >= 16).distinct()
     first, second = (labelled.filter(F.col("secret") == label).orderBy(F.xxhash64("string"), "string").limit(sample)
                      for label in (0, 1))
