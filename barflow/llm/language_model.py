@@ -11,7 +11,8 @@ The filter is split by the pairs' hashes into blocks, each sized for all pairs
 that it gets and held by a task of its own.  Texts are scored in runs: a run
 sends each block its distinct pairs once and gets their estimates back.  Word
 counts are exact: the most frequent words travel to every worker, all others
-are asked for like pairs.
+are asked for like pairs.  The filled blocks stay in a table, so that a model
+also scores texts that come later.
 
 Words are lower-cased (A-Z) and hashed to 64 bits; a text ends with one end
 mark, which is counted as a word and is also what the first word follows.
@@ -20,11 +21,13 @@ mark, which is counted as a word and is also what the first word follows.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,13 +44,26 @@ BLOCKS, BLOCK_TEXT = 1024, 4 << 20
 RUN = 8 << 20
 #: Words whose exact counts travel to every worker, at most.
 FREQUENT = 400_000
-#: Weight of the pair estimate.
-PAIR_WEIGHT = 0.05
+#: Weight of the pair estimate, chosen on texts set aside from the training ones.
+PAIR_WEIGHT = 0.4
+REQUEST = "run long, pairs boolean, block int, hashes binary, counts binary"
+ANSWER = "run long, pairs boolean, block int, found binary"
 END = np.uint64(0)
 SPACE = np.zeros(256, bool)
 SPACE[[32, *range(9, 14)]] = True
 
 
+class LanguageModel(NamedTuple):
+    """What the training texts leave, as two tables that can be written and read back like any other.
+
+    ``words`` has each word's hash and count.  ``parts`` has the filter's blocks
+    and the rare words' counts by block, with the settings they were made by.
+    """
+
+    words: DataFrame
+    parts: DataFrame
+
+
 def hashed_words(texts: pa.Array, hasher: RangeHasher) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """(word hashes, row of each word) for runs of texts; the end mark has hash 0.
 
@@ -155,7 +171,7 @@ def probe_places(pair: np.ndarray, level: int, size: int) -> Iterator[np.ndarray
 
 def fill_block(pair: np.ndarray, level: np.ndarray) -> np.ndarray:
     """The bits of a block that holds every pair at all its levels."""
-    bits = np.zeros(max(64, int(level.sum()) * BITS_EACH), bool)
+    bits = np.zeros(max(64, -(-int(level.sum()) * BITS_EACH // 8) * 8), bool)
     for at in range(1, int(level.max(initial=0)) + 1):
         for places in probe_places(pair[level >= at], at, len(bits)):
             bits[places] = True
@@ -175,17 +191,47 @@ def pair_levels(bits: np.ndarray, pair: np.ndarray) -> np.ndarray:
     return found
 
 
-def answer_block(group: pd.DataFrame) -> pd.DataFrame:
-    """For every request to a block, the levels of its pairs (a byte each) or the counts of its words (8 bytes each)."""
-    hashes = np.frombuffer(b"".join(group["hashes"]), np.uint64)
-    item, at = np.unique(hashes, return_inverse=True)
-    found = np.bincount(at, np.frombuffer(b"".join(group["counts"]), np.uint32), len(item)).astype(np.int64)
+def learn_block(group: pd.DataFrame) -> tuple[bytes, bytes]:
+    """What a block keeps of the counts sent to it: the filter's bits, or the words' hashes and counts."""
+    item, at = np.unique(np.frombuffer(b"".join(group["hashes"]), np.uint64), return_inverse=True)
+    counts = np.bincount(at, np.frombuffer(b"".join(group["counts"]), np.uint32), len(item)).astype(np.int64)
     if group["pairs"].iloc[0]:
-        found = pair_levels(fill_block(item, levels(found)), item)
+        return b"", np.packbits(fill_block(item, levels(counts))).tobytes()
+    return item[counts > 0].tobytes(), counts[counts > 0].tobytes()
+
+
+def probe_block(group: pd.DataFrame, known: bytes, held: bytes) -> pd.DataFrame:
+    """For every request to a block, the levels of its pairs (a byte each) or the counts of its words (8 bytes each)."""
+    item, at = np.unique(np.frombuffer(b"".join(group["hashes"]), np.uint64), return_inverse=True)
+    if not group["pairs"].iloc[0]:
+        found = look_up(item, np.frombuffer(known, np.int64), np.frombuffer(held, np.int64))[0].astype(np.int64)
+    elif held:
+        found = pair_levels(np.unpackbits(np.frombuffer(held, np.uint8)).view(bool), item)
+    else:
+        found = np.zeros(len(item), np.uint8)
     ends = np.cumsum(group["hashes"].map(len).to_numpy() // 8)
     return group[["run", "pairs", "block"]].assign(found=[x.tobytes() for x in np.split(found[at], ends[:-1])])
 
 
+def answer_block(group: pd.DataFrame) -> pd.DataFrame:
+    """Fill a block and answer the requests that filled it."""
+    return probe_block(group, *learn_block(group))
+
+
+def answer_and_keep(group: pd.DataFrame) -> pd.DataFrame:
+    """The same, and the block itself as a row without a run."""
+    known, held = learn_block(group)
+    part = group[["pairs", "block"]].head(1).assign(run=None, hashes=[known], found=[held])
+    return pd.concat([probe_block(group, known, held).assign(hashes=None), part])[["run", "pairs", "block", "hashes", "found"]]
+
+
+def answer_from_part(asked: pd.DataFrame, part: pd.DataFrame) -> pd.DataFrame:
+    """Answer requests from a block that was filled earlier; one that wasn't knows nothing."""
+    if asked.empty:
+        return pd.DataFrame({"run": [], "pairs": [], "block": [], "found": []})
+    return probe_block(asked, *(part[["known", "held"]].iloc[0] if len(part) else (b"", b"")))
+
+
 def frequent_words(vocabulary: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes, in order, and counts of the words above the lowest frequency that no more than ``most`` words reach."""
     frequency = F.floor(F.log2("n") * 16).cast("int")
@@ -198,26 +244,8 @@ def frequent_words(vocabulary: DataFrame, most: int) -> tuple[np.ndarray, np.nda
     return word[order], n[order]
 
 
-def score_documents(docs: DataFrame, training: Column, key: str = "doc_id", text: str = "text",
-                    frequent: int = FREQUENT, weight: float = PAIR_WEIGHT) -> DataFrame:
-    """Score every text by a model of the rows for which ``training`` holds.
-
-    Returns ``key``, ``n_tokens``, ``n_known`` (tokens that training texts
-    have), ``train_tokens``, ``base_score`` (single words, exact counts) and
-    ``score`` (the pair model), both log10 probabilities, for every row.  Null
-    texts count as empty, which still have an end mark.
-    """
-    spark = docs.sparkSession
-    ship_package(spark)
-    kind = docs.schema[key].dataType.simpleString()
-    texts = docs.select(key, F.col(text).alias("text"), F.coalesce(training, F.lit(False)).alias("training"))
-    vocabulary = stored(count_words(texts.filter("training")).groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
-    total, distinct = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    shared = spark.sparkContext.broadcast(frequent_words(vocabulary, frequent))
-    whole = float(total + distinct + 1)
-    runs = text_runs(texts, kind)
-    size = runs.agg(F.coalesce(F.sum("bytes"), F.lit(0))).first()[0]
-    blocks = max(BLOCKS, 1 << (size // BLOCK_TEXT).bit_length())
+def requests(runs: DataFrame, shared: Broadcast, blocks: int) -> DataFrame:
+    """What each run asks each block: its distinct pairs or rare words, and how often its training texts have them."""
 
     # A run's arrays are freed before the next run's are made, as each is a call of its own.
     def ask(run: int, own: pa.Array, learn: np.ndarray, hasher: RangeHasher) -> Iterator[pa.RecordBatch]:
@@ -242,6 +270,14 @@ def score_documents(docs: DataFrame, training: Column, key: str = "doc_id", text
             for run, own, learn in zip(*batch.columns):
                 yield from ask(run.as_py(), own.values, learn.values.to_numpy(zero_copy_only=False), hasher)
 
+    return runs.select("run", "texts", "training").mapInArrow(ask_all, REQUEST)
+
+
+def score_runs(runs: DataFrame, answers: DataFrame, shared: Broadcast, total: int, distinct: int,
+               key: str, kind: str, weight: float) -> DataFrame:
+    """Scores of all texts of the runs, from the answers that the blocks gave them."""
+    whole = float(total + distinct + 1)
+
     def score(ids: pa.Array, own: pa.Array, answers: list[dict], hasher: RangeHasher) -> pa.RecordBatch:
         words, row = run_words(own, hasher)
         answers = sorted((x["block"], x["pairs"], x["found"]) for x in answers)
@@ -252,7 +288,7 @@ def score_documents(docs: DataFrame, training: Column, key: str = "doc_id", text
         counts[~known] = times[np.unique(words[~known], return_inverse=True)[1]]
         # The first word of a run follows an end mark, as the run's last token is one.
         before = np.r_[counts[-1], counts[:-1]]
-        double = np.minimum(1.0, np.where(level > 0, np.exp2(level - 1.0), 0) / np.maximum(before, 1.0)) * (before > 0)
+        double = np.minimum(before, np.where(level > 0, np.exp2(level - 1.0), 0)) / np.maximum(before, 1.0)
         tokens, seen, logs, scores = (np.bincount(row, value, len(ids)) for value in (
             np.ones(len(words)), counts > 0, np.log10(counts + 1),
             np.log10(weight * double + (1 - weight) * (counts + 1) / whole)))
@@ -268,10 +304,62 @@ def score_documents(docs: DataFrame, training: Column, key: str = "doc_id", text
                 yield score(ids.values, own.values, answers.as_py(), hasher)
 
     names = [key, "n_tokens", "n_known", "train_tokens", "base_score", "score"]
-    requests = runs.select("run", "texts", "training").mapInArrow(
-        ask_all, "run long, pairs boolean, block int, hashes binary, counts binary")
-    answers = stored(requests.groupBy("pairs", "block").applyInPandas(
-        answer_block, "run long, pairs boolean, block int, found binary"), "run-counts")
     answers = answers.groupBy("run").agg(F.collect_list(F.struct("pairs", "block", "found")).alias("answers"))
     return runs.join(answers, "run").select("ids", "texts", "answers").mapInArrow(
         score_all, f"`{key}` {kind}, n_tokens long, n_known long, train_tokens long, base_score double, score double")
+
+
+def learn_and_score(docs: DataFrame, training: Column, key: str = "doc_id", text: str = "text",
+                    frequent: int = FREQUENT, weight: float = PAIR_WEIGHT) -> tuple[LanguageModel, DataFrame]:
+    """A model of the rows for which ``training`` holds, and the scores of all rows as :func:`score_documents` gives them.
+
+    Each filter block is filled, kept and probed by one task, so that the
+    pairs of the texts are sent once for both.
+    """
+    spark = docs.sparkSession
+    ship_package(spark)
+    kind = docs.schema[key].dataType.simpleString()
+    texts = docs.select(key, F.col(text).alias("text"), F.coalesce(training, F.lit(False)).alias("training"))
+    vocabulary = stored(count_words(texts.filter("training")).groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
+    total, distinct = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    shared = spark.sparkContext.broadcast(frequent_words(vocabulary, frequent))
+    runs = text_runs(texts, kind)
+    size = runs.agg(F.coalesce(F.sum("bytes"), F.lit(0))).first()[0]
+    blocks = max(BLOCKS, 1 << (size // BLOCK_TEXT).bit_length())
+    found = stored(requests(runs, shared, blocks).groupBy("pairs", "block").applyInPandas(
+        answer_and_keep, "run long, pairs boolean, block int, hashes binary, found binary"), "run-counts")
+    parts = found.filter("run IS NULL").select("pairs", "block", F.col("hashes").alias("known"), F.col("found").alias("held"),
+                                               F.lit(blocks).alias("blocks"), F.lit(frequent).alias("frequent"))
+    answers = found.filter("run IS NOT NULL").select("run", "pairs", "block", "found")
+    return LanguageModel(vocabulary, parts), score_runs(runs, answers, shared, total, distinct, key, kind, weight)
+
+
+def score_documents(docs: DataFrame, training: Column, key: str = "doc_id", text: str = "text",
+                    frequent: int = FREQUENT, weight: float = PAIR_WEIGHT) -> DataFrame:
+    """Score every text by a model of the rows for which ``training`` holds.
+
+    Returns ``key``, ``n_tokens``, ``n_known`` (tokens that training texts
+    have), ``train_tokens``, ``base_score`` (single words, exact counts) and
+    ``score`` (the pair model), both log10 probabilities, for every row.  Null
+    texts count as empty, which still have an end mark.  An empty table has no
+    scores.
+    """
+    return learn_and_score(docs, training, key, text, frequent, weight)[1]
+
+
+def score_texts(model: LanguageModel, docs: DataFrame, key: str = "doc_id", text: str = "text",
+                weight: float = PAIR_WEIGHT) -> DataFrame:
+    """Score texts, new ones too, by a model learnt earlier; the columns are those of :func:`score_documents`.
+
+    Every filter block is sent to one task, with all that the texts ask of it.
+    """
+    spark = docs.sparkSession
+    ship_package(spark)
+    kind = docs.schema[key].dataType.simpleString()
+    total, distinct = model.words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    blocks, frequent = model.parts.select("blocks", "frequent").first() or (BLOCKS, FREQUENT)
+    shared = spark.sparkContext.broadcast(frequent_words(model.words, frequent))
+    runs = text_runs(docs.select(key, F.col(text).alias("text"), F.lit(False).alias("training")), kind)
+    answers = requests(runs, shared, blocks).groupBy("pairs", "block").cogroup(
+        model.parts.groupBy("pairs", "block")).applyInPandas(answer_from_part, ANSWER)
+    return score_runs(runs, stored(answers, "run-counts"), shared, total, distinct, key, kind, weight)

@@ -108,6 +108,43 @@ def test_pair_scores_do_not_depend_on_what_is_broadcast(spark):
     assert few == pytest.approx(all_, rel=1e-12)
 
 
+def test_a_stored_model_scores_texts_as_when_it_was_learnt(spark, tmp_path):
+    rng = random.Random(7)
+    texts = [" ".join(rng.choices([f"w{i}" for i in range(80)], k=50)) + f" only{i}" for i in range(90)] + [None, ""]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    model, scores = language_model.learn_and_score(docs, F.col("doc_id") % 3 != 0, frequent=20)
+    for name, table in model._asdict().items():
+        table.write.parquet(f"{tmp_path}/{name}")
+    again = language_model.LanguageModel(*[spark.read.parquet(f"{tmp_path}/{name}") for name in model._fields])
+    want = {r["doc_id"]: tuple(r) for r in scores.collect()}
+    later = {r["doc_id"]: tuple(r) for r in language_model.score_texts(again, docs).collect()}
+    assert later.keys() == want.keys() and all(later[i] == pytest.approx(want[i]) for i in want)
+    new = spark.createDataFrame([(500, "words never seen"), (501, texts[1])], "doc_id long, text string")
+    found = {r["doc_id"]: r for r in language_model.score_texts(again, new).collect()}
+    assert found[500]["n_known"] == 1 and found[501]["base_score"] == pytest.approx(want[1][4])
+    assert language_model.score_texts(again, new.limit(0)).count() == 0
+
+
+def test_pair_scores_match_exact_counts_within_the_quantisation(spark):
+    rng = random.Random(8)
+    texts = [" ".join(rng.choices([f"w{i}" for i in range(30)], k=60)) for _ in range(60)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    out = {r["doc_id"]: r["score"] for r in language_model.score_documents(docs, F.col("doc_id") < 50).collect()}
+    tokens = [[*t.split(), None] for t in texts]
+    single = Counter(w for own in tokens[:50] for w in own)
+    double = Counter(x for own in tokens[:50] for x in zip([None, *own], own))
+    whole, weight = sum(single.values()) + len(single) + 1, language_model.PAIR_WEIGHT
+
+    def exact(own, count):
+        return sum(math.log10(weight * count(double[v, w]) / max(single[v], 1) + (1 - weight) * (single[w] + 1) / whole)
+                   for v, w in zip([None, *own], own))
+
+    for i, own in enumerate(tokens):
+        low = exact(own, lambda n: 2 ** (n.bit_length() - 1) if n else 0)
+        # The filter may take a few unseen pairs for seen ones, never the other way round.
+        assert low - 1e-9 <= out[i] <= low + 6
+
+
 def test_a_block_holds_every_pair_however_many():
     pair = np.random.default_rng(3).integers(0, 1 << 63, 300_000).astype(np.uint64)
     ask = pd.DataFrame({"run": [1, 2], "pairs": True, "block": 0, "hashes": [pair[:200_000].tobytes(), pair.tobytes()],
