@@ -42,6 +42,8 @@ PROBES = 3
 BLOCKS, BLOCK_TEXT = 1024, 4 << 20
 #: Bytes of text that are scored as one run, about; a longer text is not cut.
 RUN = 8 << 20
+#: Runs that a task reads at once.
+RUNS_READ = 2
 #: Words whose exact counts travel to every worker, at most.
 FREQUENT = 400_000
 #: Weight of the pair estimate, chosen on texts set aside from the training ones.
@@ -128,7 +130,9 @@ def text_runs(texts: DataFrame, kind: str) -> DataFrame:
                                              names=["bytes", "ids", "texts", "training"])
 
     runs = texts.mapInArrow(pack, f"bytes long, ids array<{kind}>, texts array<string>, training array<boolean>")
-    return stored(runs.select(F.monotonically_increasing_id().alias("run"), "*"), "text-runs")
+    # Readers hold a whole row group, so each has few of these long rows.
+    return stored(runs.select(F.monotonically_increasing_id().alias("run"), "*"), "text-runs",
+                  **{"parquet.block.row.count.limit": RUNS_READ})
 
 
 def run_words(texts: pa.Array, hasher: RangeHasher) -> tuple[np.ndarray, np.ndarray]:
@@ -278,10 +282,11 @@ def score_runs(runs: DataFrame, answers: DataFrame, shared: Broadcast, total: in
     """Scores of all texts of the runs, from the answers that the blocks gave them."""
     whole = float(total + distinct + 1)
 
-    def score(ids: pa.Array, own: pa.Array, answers: list[dict], hasher: RangeHasher) -> pa.RecordBatch:
-        words, row = run_words(own, hasher)
-        answers = sorted((x["block"], x["pairs"], x["found"]) for x in answers)
-        level, times = (np.frombuffer(b"".join(x for _, paired, x in answers if paired == of), form)
+    def score(run: pa.Table, answers: pa.Table) -> pa.Table:
+        (ids,), (own,) = (run.column(name).combine_chunks() for name in ("ids", "texts"))
+        words, row = run_words(own.values, RangeHasher())
+        answers = answers.sort_by("block")
+        level, times = (np.frombuffer(b"".join(answers.filter(pc.equal(answers["pairs"], of))["found"].to_pylist()), form)
                         for of, form in ((True, np.uint8), (False, np.int64)))
         level = level[np.unique(pairs(words), return_inverse=True)[1]]
         counts, known = look_up(words, *shared.value)
@@ -289,24 +294,17 @@ def score_runs(runs: DataFrame, answers: DataFrame, shared: Broadcast, total: in
         # The first word of a run follows an end mark, as the run's last token is one.
         before = np.r_[counts[-1], counts[:-1]]
         double = np.minimum(before, np.where(level > 0, np.exp2(level - 1.0), 0)) / np.maximum(before, 1.0)
-        tokens, seen, logs, scores = (np.bincount(row, value, len(ids)) for value in (
+        tokens, seen, logs, scores = (np.bincount(row, value, len(own.values)) for value in (
             np.ones(len(words)), counts > 0, np.log10(counts + 1),
             np.log10(weight * double + (1 - weight) * (counts + 1) / whole)))
-        return pa.RecordBatch.from_arrays(
-            [ids, pa.array(tokens.astype(np.int64)), pa.array(seen.astype(np.int64)),
+        return pa.table(
+            [ids.values, pa.array(tokens.astype(np.int64)), pa.array(seen.astype(np.int64)),
              pa.array(np.full(len(tokens), total, np.int64)), pa.array(logs - tokens * np.log10(whole)), pa.array(scores)],
-            names=names)
-
-    def score_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher = RangeHasher()
-        for batch in batches:
-            for ids, own, answers in zip(*batch.columns):
-                yield score(ids.values, own.values, answers.as_py(), hasher)
+            names=[key, "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
-    names = [key, "n_tokens", "n_known", "train_tokens", "base_score", "score"]
-    answers = answers.groupBy("run").agg(F.collect_list(F.struct("pairs", "block", "found")).alias("answers"))
-    return runs.join(answers, "run").select("ids", "texts", "answers").mapInArrow(
-        score_all, f"`{key}` {kind}, n_tokens long, n_known long, train_tokens long, base_score double, score double")
+    # One run and its answers at a time reach a worker.
+    return runs.select("run", "ids", "texts").groupBy("run").cogroup(answers.groupBy("run")).applyInArrow(
+        score, f"`{key}` {kind}, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
 
 def learn_and_score(docs: DataFrame, training: Column, key: str = "doc_id", text: str = "text",

@@ -21,13 +21,13 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` once as Parquet in the shared folder and read it back.
+def stored(df: DataFrame, name: str, **options: int) -> DataFrame:
+    """Write ``df`` once as Parquet, with ``options`` of the writer, in the shared folder and read it back.
 
     This cuts the lineage: a lost executor costs the tasks it ran, not the
     steps before them.  Every call writes a folder of its own.
     """
     spark = df.sparkSession
     path = f"{shared_folder(spark)}/llm/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     return spark.read.schema(df.schema).parquet(path)

@@ -9,6 +9,7 @@ from collections import Counter
 
 import numpy as np
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -125,6 +126,15 @@ def test_a_stored_model_scores_texts_as_when_it_was_learnt(spark, tmp_path):
     assert language_model.score_texts(again, new.limit(0)).count() == 0
 
 
+def test_a_reader_of_long_runs_holds_few_of_them(spark):
+    words = "word " * (language_model.RUN // 5 + 1)
+    docs = spark.range(5, numPartitions=1).select(F.col("id").alias("doc_id"), F.lit(words).alias("text"), F.lit(True).alias("training"))
+    runs = language_model.text_runs(docs, "bigint")
+    files = [pq.ParquetFile(name.removeprefix("file:")).metadata for name in runs.inputFiles()]
+    groups = [f.row_group(i).num_rows for f in files for i in range(f.num_row_groups)]
+    assert sum(groups) == runs.count() == 5 and max(groups) <= language_model.RUNS_READ
+
+
 def test_pair_scores_match_exact_counts_within_the_quantisation(spark):
     rng = random.Random(8)
     texts = [" ".join(rng.choices([f"w{i}" for i in range(30)], k=60)) for _ in range(60)]
