@@ -96,7 +96,7 @@ def start(spark: SparkSession, delivered_lines: DataFrame, contracts: DataFrame,
     done, for example to announce them.  If it raises, the stream stops, and the
     next start repeats the batch.
     """
-    from barflow.streaming.trades import _start_with_partitions
+    from barflow.streaming.trades import start_with
 
     store = BarStore(store_root)
 
@@ -109,7 +109,7 @@ def start(spark: SparkSession, delivered_lines: DataFrame, contracts: DataFrame,
               .option("checkpointLocation", store.checkpoint)
               .foreachBatch(run))
     writer = writer.trigger(**(trigger or {"availableNow": True}))
-    return _start_with_partitions(spark, writer, batch_partitions)
+    return start_with(spark, writer, {} if batch_partitions is None else {"spark.sql.shuffle.partitions": str(batch_partitions)})
 
 
 def read_bars(spark: SparkSession, store_root: str) -> DataFrame:

@@ -71,6 +71,8 @@ def test_trade_stream_matches_batch_and_survives_restart(spark):
     assert ok, msg
     last = {r["contract_id"]: r["trade_id"] for r in trade_stream.read_last_trades(spark, store).collect()}
     assert last == {7: 2, 8: 3}
+    with open(os.path.join(store, "_checkpoint", "offsets", "0")) as offsets:
+        assert "RocksDB" in offsets.read()  # the state of all trades must not have to fit in the heap
 
 
 HEADER = ("Date,%T 1!.Default Open,%T 1!.Default High,%T 1!.Default Low,%T 1!.Default Close,"
