@@ -75,6 +75,27 @@ def test_trade_stream_matches_batch_and_survives_restart(spark):
         assert "RocksDB" in offsets.read()  # the state of all trades must not have to fit in the heap
 
 
+def test_a_batch_builds_its_bars_once(spark, monkeypatch):
+    """Bars and last trades come from one join each, so their aggregation appears once in the plan."""
+    plans = {}
+    write = trade_stream.cl.write_changes
+
+    def noted(changes, root, *args):
+        plans[os.path.basename(root)] = changes._jdf.queryExecution().optimizedPlan().toString()
+        write(changes, root, *args)
+
+    monkeypatch.setattr(trade_stream.cl, "write_changes", noted)
+    root = os.path.join(tempfile.mkdtemp(prefix="trade-batch-"), "store")
+    # Made-up messages; the second batch cancels the only trade of contract 8.
+    batches = [BATCHES[0], [(3, 8, T0 + 2 * S, None, None, None, "cancel", T0 + dt.timedelta(days=1))]]
+    for number in range(2):
+        messages = spark.createDataFrame([r for b in batches[:number + 1] for r in b], TRADE_SCHEMA)
+        trade_stream.process_batch(spark, trade_stream.TradeStore(root), trade_stream.trade_versions_stream(messages), number)
+    assert [r["contract_id"] for r in trade_stream.read_daily_bars(spark, root).collect()] == [7]
+    assert [r["contract_id"] for r in trade_stream.read_last_trades(spark, root).collect()] == [7]
+    assert plans["daily_bars"].count("min_by(") == 1
+
+
 HEADER = ("Date,%T 1!.Default Open,%T 1!.Default High,%T 1!.Default Low,%T 1!.Default Close,"
           "VOL (%T 1!).Volume,OpenInterest.Default")
 
