@@ -94,6 +94,7 @@ def test_a_batch_builds_its_bars_once(spark, monkeypatch):
     assert [r["contract_id"] for r in trade_stream.read_daily_bars(spark, root).collect()] == [7]
     assert [r["contract_id"] for r in trade_stream.read_last_trades(spark, root).collect()] == [7]
     assert plans["daily_bars"].count("min_by(") == 1
+    assert plans["last_trade"].count("max(struct(close_ts") == 1
 
 
 HEADER = ("Date,%T 1!.Default Open,%T 1!.Default High,%T 1!.Default Low,%T 1!.Default Close,"
