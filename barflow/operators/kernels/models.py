@@ -49,26 +49,37 @@ def _sigmoid(x):
 def _ets_filter(y, alpha, beta, gamma, phi, trend, season, m, l0, b0, s0):
     """One pass of the additive-component smoothing recursions.
 
-    Runs over plain Python floats: the recursion is sequential, and float
-    arithmetic is several times faster than indexing NumPy scalars.
+    Runs over plain Python floats, without a season as one expression: the
+    recursion is sequential, and float arithmetic is several times faster than
+    indexing NumPy scalars.
     """
     ys = y.tolist() if hasattr(y, "tolist") else list(y)
     alpha, beta, gamma, phi = float(alpha), float(beta), float(gamma), float(phi)
     level, slope = float(l0), float(b0)
     seas = [float(v) for v in s0] if season else []
-    fitted = [0.0] * len(ys)
-    for t, obs in enumerate(ys):
-        s = seas[t % m] if season else 0.0
-        damp = phi * slope if trend else 0.0
-        yhat = level + damp + s
-        fitted[t] = yhat
-        e = obs - yhat
-        new_level = level + damp + alpha * e
+    damp = phi * slope if trend else 0.0
+    if season:
+        fitted = []
+        # The values of a season's places are read one cycle after they were added.
+        add, keep = fitted.append, seas.append
+        for obs, s in zip(ys, seas):
+            base = level + damp
+            yhat = base + s
+            add(yhat)
+            e = obs - yhat
+            level = base + alpha * e
+            if trend:
+                slope = damp + beta * e
+                damp = phi * slope
+            keep(s + gamma * e)
+        seas = [seas[len(ys) + (i - len(ys)) % m] for i in range(m)]
+    else:
+        yhat = level + damp
         if trend:
-            slope = damp + beta * e
-        if season:
-            seas[t % m] = s + gamma * e
-        level = new_level
+            later = [yhat := (level := yhat + alpha * (e := obs - yhat)) + (damp := phi * (slope := damp + beta * e)) for obs in ys]
+        else:
+            later = [level := level + alpha * (obs - level) for obs in ys]
+        fitted = [float(l0) + (phi * float(b0) if trend else 0.0), *later[:-1]]
     return np.asarray(fitted), level, slope, seas
 
 
@@ -186,15 +197,23 @@ def _arma_residuals(z, c, phi, theta):
     a = z[p:] - c
     for i in range(p):
         a = a - phi[i] * z[p - 1 - i:n - 1 - i]
-    a = a.tolist()
     th = [float(v) for v in theta]
-    e = [0.0] * (n - p)
-    for t in range(n - p):
-        v = a[t]
-        for j in range(q):
-            if t - 1 - j >= 0:
+    a = a.tolist()
+    if q == 1:
+        (th1,), e1 = th, 0.0
+        e = [e1 := v - th1 * e1 for v in a]
+    elif q == 2:
+        (th1, th2), e1, e2 = th, 0.0, 0.0
+        e = []
+        for v in a:
+            e1, e2 = v - th1 * e1 - th2 * e2, e1
+            e.append(e1)
+    else:
+        e = []
+        for t, v in enumerate(a):
+            for j in range(min(q, t)):
                 v -= th[j] * e[t - 1 - j]
-        e[t] = v
+            e.append(v)
     resid = np.asarray(e)
     full = np.zeros(n)
     full[p:] = resid
@@ -305,7 +324,7 @@ def fit_arima(y: np.ndarray, dates: np.ndarray, max_p: int = 5, max_q: int = 2)
 
 def _grow(x, g, depth, max_depth, min_rows, lam):
     n = len(g)
-    G = g.sum()
+    G = float(g.sum())
     leaf = {"w": -G / (n + lam)}
     if depth >= max_depth or n < 2 * min_rows:
         return leaf
@@ -314,7 +333,7 @@ def _grow(x, g, depth, max_depth, min_rows, lam):
     for j in range(x.shape[1]):
         order = np.argsort(x[:, j], kind="mergesort")
         xs, gs = x[order, j], g[order]
-        cg = np.cumsum(gs)
+        xs, cg = xs.tolist(), np.cumsum(gs).tolist()
         for i in range(min_rows - 1, n - min_rows):
             if xs[i] == xs[i + 1]:
                 continue
@@ -333,7 +352,7 @@ def _grow(x, g, depth, max_depth, min_rows, lam):
 
 def _tree_predict(tree, x):
     out = np.empty(len(x))
-    for i, row in enumerate(x):
+    for i, row in enumerate(x.tolist()):
         node = tree
         while "j" in node:
             node = node["l"] if row[node["j"]] <= node["cut"] else node["r"]
@@ -418,15 +437,18 @@ def fit_trend_season(y: np.ndarray, dates: np.ndarray, n_changepoints: int = 25,
     gram = x.T @ x
     xty = x.T @ ys
     sigma2 = max(np.var(ys), 1e-6)
+    rows, own, target = list(gram), gram.diagonal().tolist(), xty.tolist()
     for _ in range(4):
+        cut, scaled = (sigma2 * l1).tolist(), (gram.diagonal() + sigma2 * l2).tolist()
+        now = beta.tolist()
         for _ in range(200):
             biggest = 0.0
-            for j in range(x.shape[1]):
-                rho = xty[j] - gram[j] @ beta + gram[j, j] * beta[j]
-                a = gram[j, j] + sigma2 * l2[j]
-                new = np.sign(rho) * max(abs(rho) - sigma2 * l1[j], 0.0) / a if a > 0 else 0.0
-                biggest = max(biggest, abs(new - beta[j]))
-                beta[j] = new
+            for j, old in enumerate(now):
+                rho = target[j] - float(rows[j].dot(beta)) + own[j] * old
+                size = max(abs(rho) - cut[j], 0.0)
+                new = (size if rho >= 0 else -size) / scaled[j] if scaled[j] > 0 else 0.0
+                biggest = max(biggest, abs(new - old))
+                beta[j] = now[j] = new
             if biggest < 1e-8:
                 break
         sigma2 = max(float(np.mean((ys - x @ beta) ** 2)), 1e-10)

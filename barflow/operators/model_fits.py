@@ -22,6 +22,8 @@ from barflow.session import ship_package, spread_groups
 # Forecasting models fitted per series, by model id.
 GROUPED_MODELS = {1: "arima_boost", 2: "ets", 3: "trend_season"}
 ARIMA_ONLY = {0: "arima"}
+# Series whose models are fitted in one task, a few seconds each at most.
+SERIES_PER_TASK = 50
 
 RECORD_SCHEMA = [
     T.StructField("record", T.StringType()),
@@ -51,7 +53,7 @@ def fit_models(split_rows: DataFrame, key: str = "contract_id", time: str = "dat
     ``record`` is 'model' (one per series and model, fitted on the training
     rows), 'calibration' (test-row predictions) or 'forecast' (predictions
     of the refit on all rows for the ``horizon`` calendar days after the
-    last row).
+    last row).  ``split_rows`` is read twice and should be stored.
     """
     schema = T.StructType([split_rows.schema[key]] + RECORD_SCHEMA)
     names = [f.name for f in schema.fields]
@@ -95,7 +97,7 @@ def fit_models(split_rows: DataFrame, key: str = "contract_id", time: str = "dat
         return pd.DataFrame(out, columns=names)
 
     ship_package(split_rows.sparkSession)
-    src = spread_groups(split_rows.select(key, time, value, "split"), [key])
+    src = spread_groups(split_rows.select(key, time, value, "split"), [key], SERIES_PER_TASK)
     return src.groupBy(key).applyInPandas(per_series, schema)
 
 

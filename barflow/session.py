@@ -101,9 +101,13 @@ def latest_table(spark: SparkSession, name: str) -> DataFrame | None:
     return spark.read.parquet(runs[-1]) if runs else None
 
 
-def spread_groups(df, keys):
+def spread_groups(df, keys, per_task: int | None = None):
     """Hash-partition ``df`` on ``keys`` into one partition per core.
 
+    With ``per_task`` there are as many partitions as it takes to have about that
+    many groups in each, so that no task grows with the table; the groups are
+    counted first, and ``df`` should be stored.
+
     Grouped pandas stages that fit models are CPU-heavy on little data;
     adaptive execution would otherwise merge their small shuffle partitions
     and run every group in a single task.  An explicit partition count is
@@ -113,6 +117,8 @@ def spread_groups(df, keys):
         n = df.sparkSession.sparkContext.defaultParallelism
     except Exception:  # sessions without a local SparkContext
         n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if per_task:
+        n = max(int(n), df.select(*keys).distinct().count() // per_task)
     return df.repartition(max(int(n), 1), *keys)
 
 

@@ -83,3 +83,10 @@ def test_arima_finds_a_moving_average_term():
     e = rng.normal(size=601)
     fit = m.fit_arima(10 + e[1:] + 0.6 * e[:-1], business_days(600))
     assert fit.desc.startswith("ARIMA(0,0,1)") and abs(fit.params["ma"][0] - 0.6) < 0.08
+
+
+def test_tasks_do_not_grow_with_the_number_of_series(spark):
+    from barflow.session import spread_groups
+
+    series = spark.range(2000).withColumnRenamed("id", "contract_id")
+    assert spread_groups(series, ["contract_id"], 10).rdd.getNumPartitions() == 200
