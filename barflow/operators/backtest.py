@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from barflow.functions.contrasts import poly_contrasts
 from barflow.operators.forecasting import predict_lasso
-from barflow.session import ship_package
+from barflow.session import ship_package, spread_groups
 
 
 def running_moments(cells: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -86,7 +86,7 @@ def walk_forward_lasso(bars: DataFrame, key: str = "contract_id", time: str = "d
         return pd.DataFrame([(series[key].iloc[0], *x) for x in found], columns=schema.names)
 
     ship_package(bars.sparkSession)
-    fits = cells.groupBy(key).applyInPandas(fit, schema)
+    fits = spread_groups(cells, [key]).groupBy(key).applyInPandas(fit, schema)
     last = rows.groupBy(key, "month").agg(F.max_by(value, time).alias("last"))
     naive = last.select(key, "month", F.lag("last").over(Window.partitionBy(key).orderBy("month")).alias("naive"))
     tests = predict_lasso(rows, fits.withColumn("status", F.lit("ok")), [key, "month"], time, keep=("n_train",))

@@ -49,17 +49,17 @@ def solve_on_support(g, r, b, penalty):
 
 
 def _coordinate_descent(g, r, b, penalty, sweeps, tol, var_y=None, gap_tol=0.0):
+    rows, own, target, now = list(g), g.diagonal().tolist(), r.tolist(), b.tolist()
     for sweep in range(sweeps):
         if sweep % 5 == 4 and (exact := solve_on_support(g, r, b, penalty)) is not None:
             return exact, True
         biggest = 0.0
-        for j in range(len(b)):
-            rho = r[j] - g[j] @ b + g[j, j] * b[j]
-            new = np.sign(rho) * max(abs(rho) - penalty, 0.0) / g[j, j]
-            change = abs(new - b[j])
-            if change > biggest:
-                biggest = change
-            b[j] = new
+        for j, old in enumerate(now):
+            rho = target[j] - float(rows[j].dot(b)) + own[j] * old
+            size = max(abs(rho) - penalty, 0.0)
+            new = (size if rho >= 0 else -size) / own[j]
+            biggest = max(biggest, abs(new - old))
+            b[j] = now[j] = new
         if biggest < tol:
             return b, True
         if var_y is not None and sweep % 10 == 9 and duality_gap(g, r, b, penalty, var_y) <= gap_tol:

@@ -59,3 +59,10 @@ def test_rolls_adjust_earlier_closes(spark):
     # Contract 1 ends on day 4, where it has no bar; at the roll to 2 on day 6 the latter has none on day 3 but 24.
     assert found == [("X", 1, 1, False, 20.0), ("X", 2, 1, False, 22.0), ("X", 3, 1, False, 24.0), ("X", 6, 2, True, 26.0),
                      ("Y", 1, 5, False, 7.0), ("Y", 3, 5, False, 0.0), ("Y", 4, 5, False, 8.0)]
+
+
+def test_series_are_fitted_by_every_core(spark):
+    """Monthly statistics are small, so without a set number Spark would put all series into one task."""
+    bars = spark.sql("select id % 40 as contract_id, date_add(date'2019-01-01', cast(id div 40 as int)) as date, id * 1.0 as close from range(40)")
+    plan = backtest.walk_forward_lasso(bars)._jdf.queryExecution().optimizedPlan().toString()
+    assert "RepartitionByExpression [contract_id" in plan and f", {spark.sparkContext.defaultParallelism}" in plan
